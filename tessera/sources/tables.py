@@ -10,16 +10,40 @@ from __future__ import annotations
 
 import os
 import re
+import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one named Parquet table of a data folder."""
+    """Read one named Parquet table of a data folder (and make the package importable on executors)."""
+    ship_package(spark)
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per SparkContext (``addPyFile``).
+
+    Pandas UDFs and ``applyInPandas`` functions are pickled by reference, so the
+    Python workers must be able to import ``tessera``.  Installed deployments
+    already can; otherwise the package is zipped and added to the context.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    _SHIPPED.add(key)
+    pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    folder = tempfile.mkdtemp(prefix="tessera-pkg-")
+    archive = shutil.make_archive(os.path.join(folder, "tessera"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
