@@ -27,13 +27,13 @@ def parse_amount(c: str | Column, chars: str = "USD ", precision: int = 18, scal
     non-numeric text gives null.
     """
     trimmed = F.btrim(col_(c), F.lit(chars))
-    return F.try_cast(F.nullif(trimmed, F.lit("")), f"decimal({precision},{scale})")
+    return F.nullif(trimmed, F.lit("")).try_cast(f"decimal({precision},{scale})")
 
 
 def parse_truncated_int(c: str | Column) -> Column:
     """Text such as ``' 41'``, ``'41.0'`` or ``'7.9'`` to an int, truncated toward zero."""
-    num = F.try_cast(F.nullif(F.trim(col_(c)), F.lit("")), "decimal(38,10)")
-    return F.try_cast(num, "int")
+    num = F.nullif(F.trim(col_(c)), F.lit("")).try_cast("decimal(38,10)")
+    return num.try_cast("int")
 
 
 def horner(coefs: list[float], x: str | Column) -> Column:
