@@ -28,6 +28,8 @@ def _norm(v, digits: int):
         f = float(v)
         if math.isnan(f):
             return None
+        if abs(f) < 1e-9:
+            return 0.0
         return float(f"{f:.{digits}g}") + 0.0
     if isinstance(v, np.integer):
         return int(v)
