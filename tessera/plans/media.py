@@ -48,12 +48,13 @@ def media_weekly_align(spark: SparkSession, data_dir: str) -> DataFrame:
     spine = span.select("geo", F.explode(F.sequence("_lo", "_hi")).alias("day"))
     s = spine.join(econ, ["geo", "day"], "left").withColumn("_pos", F.unix_date("day"))
     back = Window.partitionBy("geo").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    fwd = Window.partitionBy("geo").orderBy("day").rowsBetween(0, Window.unboundedFollowing)
+    # A running frame in descending order finds the next known value in linear time.
+    fwd = Window.partitionBy("geo").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
     cols = []
     for v in INDICATORS:
         kp = F.when(F.col(v).isNotNull(), F.col("_pos"))
         pv, pp = F.last(v, ignorenulls=True).over(back), F.last(kp, ignorenulls=True).over(back)
-        nv, np_ = F.first(v, ignorenulls=True).over(fwd), F.first(kp, ignorenulls=True).over(fwd)
+        nv, np_ = F.last(v, ignorenulls=True).over(fwd), F.last(kp, ignorenulls=True).over(fwd)
         cols.append(F.when(F.col(v).isNotNull(), F.col(v)).when(
             pv.isNotNull() & nv.isNotNull(), pv + (nv - pv) * (F.col("_pos") - pp) / (np_ - pp)).when(
             pv.isNotNull(), pv).alias(v))
