@@ -12,6 +12,7 @@ import os
 import re
 import shutil
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,12 +74,12 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), "tessera", *clean)
 
 
-def materialize(df: DataFrame, spark: SparkSession, *parts: str) -> DataFrame:
-    """Write ``df`` as Parquet below the shared root and read it back.
+def saved_table(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder below the shared root and read it back.
 
-    Used to cut long lineages (iterative jobs) in a way that survives the loss
-    of executors: the data lives in shared storage, not in executor memory.
+    Cuts the lineage of iterative jobs and keeps a result that several later steps
+    use.  The data lives in shared storage, so it survives the loss of executors.
     """
-    path = output_path(spark, *parts)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = output_path(spark, "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
