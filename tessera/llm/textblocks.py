@@ -86,9 +86,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def rolling_sums(data: np.ndarray) -> np.ndarray:
     """Running polynomial sums from which ``substring_hashes`` takes the hash of any byte range."""
-    power, _ = _power_tables(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * power[: len(data)], out=sums[1:])
+    return rolling_code_sums(_BYTE_CODE[data])
+
+
+def rolling_code_sums(codes: np.ndarray) -> np.ndarray:
+    """The same over any 64-bit codes, such as the hashes of words."""
+    power, _ = _power_tables(len(codes))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * power[: len(codes)], out=sums[1:])
     return sums
 
 
