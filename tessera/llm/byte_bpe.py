@@ -17,6 +17,9 @@ from tessera.llm.textblocks import blocks, ragged_indices
 # Split pattern that belongs to the published rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Ids that are decoded together; a longer list is decoded alone.
+IDS_AT_ONCE = 500_000
+
 
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary.
@@ -89,11 +92,18 @@ class ByteBpe:
 
     def decode_bytes(self, ids: pa.Array) -> list[bytes]:
         """The bytes of each list of ids; null gives no bytes."""
-        flat = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        whole = self.bytes[ragged_indices(self.starts[flat], self.sizes[flat])].tobytes()
         counts = np.diff(ids.offsets.to_numpy()) * np.asarray(ids.is_valid())
-        ends = np.concatenate([[0], np.cumsum(self.sizes[flat])])[np.concatenate([[0], np.cumsum(counts)])].tolist()
-        return [whole[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+        flat, total = ids.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(counts)])
+        out, first = [], 0
+        while first < len(counts):
+            last = max(first + 1, int(np.searchsorted(total, total[first] + IDS_AT_ONCE, side="right")) - 1)
+            part = flat[total[first] : total[last]]
+            sizes = self.sizes[part]
+            whole = self.bytes[ragged_indices(self.starts[part], sizes)].tobytes()
+            ends = np.concatenate([[0], np.cumsum(sizes)])[total[first : last + 1] - total[first]].tolist()
+            out += [whole[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+            first = last
+        return out
 
 
 def _lists(counts: list[np.ndarray], values: np.ndarray) -> pa.Array:
