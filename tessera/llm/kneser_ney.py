@@ -24,6 +24,7 @@ from tessera.sources.tables import output_path
 
 START, END = np.uint64(1), np.uint64(2)  # stand for the begin and the end of a text
 TOKENS_AT_ONCE = 1_000_000
+COUNTED_AT_ONCE = 2_000_000
 
 
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -52,12 +53,12 @@ def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((mix(keys) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
-def _groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tokens of whole texts, about ``TOKENS_AT_ONCE`` at a time."""
+def _groups(texts: pa.Array, at_once: int = TOKENS_AT_ONCE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens of whole texts, about ``at_once`` at a time."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for block in blocks(texts):
         held.append(_tokens(block))
-        if sum(len(t) for t, _ in held) >= TOKENS_AT_ONCE:
+        if sum(len(t) for t, _ in held) >= at_once:
             yield np.concatenate([t for t, _ in held]), np.concatenate([n for _, n in held])
             held = []
     if held:
@@ -88,18 +89,13 @@ def _joined(rows: pa.Table, name: str, dtype: type) -> np.ndarray:
 def _count_pairs(shards: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for tokens, n in _groups(batch.column(0)):
+            for tokens, n in _groups(batch.column(0), COUNTED_AT_ONCE):
                 contexts = _contexts(tokens, n)
                 _, at, counts = _summed(_pair_keys(contexts, tokens), np.ones(len(tokens), np.int64))
-                parts.append((contexts[at], tokens[at], counts))
-            if parts:
-                contexts, words, counts = (np.concatenate(c) for c in zip(*parts, strict=True))
-                _, at, counts = _summed(_pair_keys(contexts, words), counts)
-                contexts, words = contexts[at], words[at]
                 # In order of their contexts the repeated context hashes take little room once compressed.
-                order = np.argsort(contexts)
-                yield _blobs(_shard(contexts[order], shards), contexts[order], words[order], counts[order])
+                order = np.argsort(contexts[at])
+                at, counts = at[order], counts[order]
+                yield _blobs(_shard(contexts[at], shards), contexts[at], tokens[at], counts)
 
     return count
 
