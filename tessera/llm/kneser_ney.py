@@ -246,7 +246,7 @@ def train(spark: SparkSession, docs: DataFrame, text_col: str = "text") -> PairM
 
     An empty table gives a model that knows no word.
     """
-    shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = output_path(spark, "pair-models", uuid.uuid4().hex)
     blobs = "shard long, x binary, y binary, z binary"
     ranges = (
