@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TILE_ROWS = 4096
-GROUP_ROWS = 100_000
+GROUP_ROWS = 50_000
 
 
 def tiled(rows: DataFrame, n_rows: int, tile_rows: int = TILE_ROWS) -> DataFrame:

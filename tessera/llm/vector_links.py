@@ -14,7 +14,8 @@ from tessera.llm.textblocks import mix, ragged_indices
 from tessera.llm.tiles import local_labels, pair_ranges, tiled
 from tessera.sources.tables import saved_table
 
-PAIRS_AT_ONCE = 500_000
+PAIRS_AT_ONCE = 250_000
+ROUTED_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -55,11 +56,14 @@ class Projections:
 
     def buckets(self, unit: np.ndarray) -> np.ndarray:
         """Bucket of every vector (row) in every round (column)."""
-        values = (unit @ self.routing).reshape(len(unit), self.rounds, 2, self.per_set)
-        top = np.abs(values).argmax(axis=3)
-        negative = np.take_along_axis(values, top[..., None], axis=3)[..., 0] < 0
-        code = top * 2 + negative
-        return (np.arange(self.rounds) * 2 * self.per_set + code[..., 0]) * 2 * self.per_set + code[..., 1]
+        keys = np.empty((len(unit), self.rounds), np.int64)
+        for first in range(0, len(unit), ROUTED_AT_ONCE):
+            part = slice(first, first + ROUTED_AT_ONCE)
+            values = (unit[part] @ self.routing).reshape(-1, self.rounds, 2, self.per_set)
+            top = np.abs(values).argmax(axis=3)
+            code = top * 2 + (np.take_along_axis(values, top[..., None], axis=3)[..., 0] < 0)
+            keys[part] = (np.arange(self.rounds) * 2 * self.per_set + code[..., 0]) * 2 * self.per_set + code[..., 1]
+        return keys
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
