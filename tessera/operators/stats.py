@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.distributions import f_upper_p_np, t_two_sided_p_np
+from tessera.sources.tables import saved_table
 
 
 def _terms(xs: Sequence[Column | str], intercept: bool) -> list[Column]:
@@ -148,14 +149,14 @@ def ordered_prefix(df: DataFrame, keys: Sequence[str], order: str, sums: Sequenc
     """Running (inclusive) sums of ``sums`` along ``order`` within each key, plus the next order value.
 
     ``df`` holds one row per key and order value.  Rows are range-partitioned
-    and sorted; each partition's totals (a table of partitions x keys) give the
+    and stored once, since another evaluation could draw other range bounds; each partition's totals (a table of partitions x keys) give the
     offsets, so no single task sees a whole key.  Adds ``cum_<col>`` and
     ``next_<order>`` (null for the last value of a key).
     """
     o = F.col(order)
     sort_col = (-o) if descending else o
-    d = df.withColumn("_o", sort_col).repartitionByRange(*keys, "_o").sortWithinPartitions(*keys, "_o")
-    d = d.withColumn("_pid", F.spark_partition_id())
+    d = saved_table(df.sparkSession, df.withColumn("_o", sort_col).repartitionByRange(*keys, "_o")
+                    .withColumn("_pid", F.spark_partition_id()))
     tot = d.groupBy(*keys, "_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums], F.min("_o").alias("_first"))
     wk = Window.partitionBy(*keys).orderBy("_pid")
     prev = wk.rowsBetween(Window.unboundedPreceding, -1)
