@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 from tessera.sources.tables import saved_table
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node ``u`` has one edge, to a node ``v`` that is no ``u`` itself."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+        edges.select("v", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return nodes.agg(F.count_if(F.expr("out > 1 or (out = 1 and into = 1)"))).first()[0] == 0
+
+
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Label every node that has a link with the smallest node it reaches: columns ``node`` and ``component``.
 
     ``links`` has the long columns ``a`` and ``b``; direction, repeats and loops don't
-    matter.  Large-star and small-star steps alternate until nothing changes, so
+    matter.  Large-star and small-star steps alternate until only stars are left, so
     the number of steps grows with the logarithm of the number of nodes.  Minima
     are aggregated before each shuffle, so a node with very many links is no
     burden, and each step is written to the shared folder.
     """
     edges = saved_table(spark, links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                         .distinct())
-    state = None
-    while True:
+    while not _are_stars(edges):
         both = edges.union(edges.select("v", "u"))
         low = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         large = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -28,9 +35,5 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         small = (large.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(low).where("u <> v").distinct())
         edges = saved_table(spark, small)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select("v", "v").distinct())
