@@ -437,17 +437,18 @@ def admission_theta_forecast(spark: SparkSession, data_dir: str, period: int = 1
     return m.groupBy(DEPT).applyInPandas(per_series, f"{DEPT} string, month date, h int, forecast double")
 
 
-def admission_adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Augmented Dickey-Fuller test with constant per department's monthly series, lag by AIC."""
+def admission_adf_test(spark: SparkSession, data_dir: str, max_lag: int | None = None) -> DataFrame:
+    """Augmented Dickey-Fuller test with constant per department's monthly series, lag by AIC up to ``max_lag``.
+
+    A department whose series can't be tested, such as a constant one, has nulls.
+    """
     m = _monthly(spark, data_dir)
 
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         y, _, _ = _series_pdf(pdf)
-        r = fc.adf_test(y)
-        if r is None:
-            return pd.DataFrame({DEPT: [], "used_lag": [], "n_obs": [], "adf_stat": [], "crit_5pct": [],
-                                 "stationary": []})
-        return pd.DataFrame({DEPT: [pdf[DEPT].iloc[0]], **{k: [v] for k, v in r.items()}})
+        found = pd.DataFrame([{DEPT: pdf[DEPT].iloc[0], **fc.adf_test(y, max_lag)}])
+        return found.astype({"used_lag": "Int32", "n_obs": "Int64", "adf_stat": "float64", "crit_5pct": "float64",
+                             "stationary": "boolean"})
 
     return m.groupBy(DEPT).applyInPandas(
         per_series, f"{DEPT} string, used_lag int, n_obs bigint, adf_stat double, crit_5pct double, "

@@ -229,13 +229,14 @@ def email_lda_topics(spark: SparkSession, data_dir: str, k: int = 3, seed: int =
     """LDA topic mixture and dominant topic per message; top terms and the model are written."""
     toks = _corpus_tokens(spark, data_dir).select("msg_id", bow_tokens(F.col("tokens")).alias("t")).filter(
         F.size("t") > 0)
-    cv = CountVectorizer(inputCol="t", outputCol="features").fit(toks)
+    # The vocabulary holds every term: its default size would drop rare ones.
+    cv = CountVectorizer(inputCol="t", outputCol="features", vocabSize=2**31 - 1).fit(toks)
     data = cv.transform(toks)
     model = LDA(k=k, seed=seed, maxIter=50, optimizer="online").fit(data)
     vocab = cv.vocabulary
-    terms = model.describeTopics(10).select("topic", F.transform("termIndices", lambda i: F.element_at(
-        F.array(*[F.lit(w) for w in vocab]), i + 1)).alias("terms"), "termWeights") if len(vocab) < 5000 else \
-        model.describeTopics(10)
+    terms = spark.createDataFrame([(t["topic"], [vocab[i] for i in t["termIndices"]], t["termWeights"])
+                                   for t in model.describeTopics(10).collect()],
+                                  "topic int, terms array<string>, termWeights array<double>")
     terms.write.mode("overwrite").parquet(output_path(spark, "email_lda_topics", "top_terms"))
     model.write().overwrite().save(output_path(spark, "email_lda_topics", "model"))
     cv.write().overwrite().save(output_path(spark, "email_lda_topics", "vectorizer"))

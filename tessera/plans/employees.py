@@ -492,18 +492,19 @@ def salary_linear_models(spark: SparkSession, data_dir: str, reg: float = 1.0) -
     """Linear, ridge and lasso coefficients on raw-scale features with an unpenalised intercept."""
     cols = ["age", "experience", "is_manager"]
     ft = _cast_numeric(feature_table(spark, data_dir).dropna(subset=["salary", *cols]), cols)
-    data = VectorAssembler(inputCols=cols, outputCol="features").transform(ft).cache()
-    fits = {"linear": LinearRegression(labelCol="salary", regParam=0.0, solver="normal", standardization=False),
-            "ridge": LinearRegression(labelCol="salary", regParam=reg, elasticNetParam=0.0, standardization=False),
-            "lasso": LinearRegression(labelCol="salary", regParam=reg, elasticNetParam=1.0, standardization=False,
-                                      maxIter=1000, tol=1e-10)}
-    rows = []
-    for name, est in fits.items():
-        m = est.fit(data)
-        rows.append((name, "intercept", float(m.intercept)))
-        rows += [(name, c, float(v)) for c, v in zip(cols, m.coefficients.toArray())]
-    data.unpersist()
-    return spark.createDataFrame(rows, "model string, term string, coef double")
+    sums = normal_equation_sums(ft, "salary", cols).first()
+    if sums is None:
+        return spark.createDataFrame([], "model string, term string, coef double")
+    xtx, xty = np.array(sums["xtx"]).reshape(len(cols) + 1, -1) / sums["n"], np.array(sums["xty"]) / sums["n"]
+    # The penalty reg / 2 times the squared norm adds reg to the diagonal, but for the intercept.
+    penalty = np.diag([0.0] + [reg] * len(cols))
+    fits = {"linear": np.linalg.lstsq(xtx, xty)[0], "ridge": np.linalg.lstsq(xtx + penalty, xty)[0]}
+    lasso = LinearRegression(labelCol="salary", regParam=reg, elasticNetParam=1.0, standardization=False, maxIter=1000,
+                             tol=1e-10).fit(VectorAssembler(inputCols=cols, outputCol="features").transform(ft))
+    fits["lasso"] = [lasso.intercept, *lasso.coefficients]
+    return spark.createDataFrame([(model, term, float(v)) for model, coefs in fits.items()
+                                  for term, v in zip(["intercept", *cols], coefs, strict=True)],
+                                 "model string, term string, coef double")
 
 
 def salary_cross_validate(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 5) -> DataFrame:

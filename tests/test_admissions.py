@@ -1,10 +1,12 @@
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.distributions import binomial_pmf_cdf, poisson_pmf_cdf
 from tessera.functions.dates import week_ending_sunday
+from tessera.operators import forecasting
 from tessera.plans import admissions as A
 from tests.oracle import assert_same
 
@@ -76,3 +78,21 @@ def test_backtest_ranks_are_dense(spark, sf001):
     for r in rows:
         by.setdefault(r["sent_to"], []).append(r["rank"])
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in by.values())
+
+
+def test_theta_of_series_without_smoothing_has_drift():
+    phases = np.arange(72) % 12
+    y = 20 + np.tile([3.0, -3.0], 36)  # alternating values: the best smoothing parameter is 0
+    assert forecasting.ses_fit(y / forecasting.multiplicative_indices(y, phases, 12)[phases])[0] >= 0
+    rng = np.random.default_rng(3)
+    noise = 20 + rng.normal(size=72)
+    for series in (y, noise, noise[::-1]):
+        found = forecasting.theta_forecast(series, phases, phases[:12])
+        assert found is not None and np.isfinite(found).all()
+
+
+def test_unit_root_lags_and_constant_series():
+    noise = np.random.default_rng(1).normal(size=60)
+    assert forecasting.adf_test(noise, 0)["used_lag"] == 0
+    assert set(forecasting.adf_test(np.ones(60)).values()) == {None}
+    assert set(forecasting.adf_test(noise[:10], 9).values()) == {None}

@@ -57,3 +57,14 @@ def test_feature_table_keyed(spark, sf001):
 def test_pca_ratios_sum_to_one(spark, sf001):
     rows = E.salary_pca(spark, sf001).collect()
     assert abs(sum(r["explained_variance_ratio"] for r in rows) - 1) < 1e-12
+
+
+def test_ridge_solves_its_normal_equations(spark, sf001):
+    fits = {(r["model"], r["term"]): r["coef"] for r in E.salary_linear_models(spark, sf001, reg=1.0).collect()}
+    cols = ["age", "experience", "is_manager"]
+    rows = E._cast_numeric(E.feature_table(spark, sf001).dropna(subset=["salary", *cols]), cols).select("salary", *cols)
+    data = rows.toPandas().astype(float)
+    x, y = data[cols] - data[cols].mean(), data["salary"] - data["salary"].mean()
+    for model, reg in (("linear", 0.0), ("ridge", 1.0)):
+        expected = np.linalg.solve(x.T @ x / len(x) + reg * np.eye(3), x.T @ y / len(x))
+        np.testing.assert_allclose([fits[model, c] for c in cols], expected, rtol=1e-6)
