@@ -2,20 +2,23 @@
 
 Interactions stay as ``(user, item, value)`` rows and are never densified.
 Co-occurrence sums are joins on the shared key followed by a grouped sum;
-dot-product ranking scores user partitions against broadcast item factors
-whose size is checked first (item blocks are scored in turn beyond the limit).
+dot-product ranking scores blocks of users against blocks of items.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Item factors up to this many bytes are broadcast whole; larger tables are
-# scored block by block.
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+from tessera.sources.tables import saved_table
+
+# Mean rows of a block of users and of items, and scores held at once in a task.
+USERS_AT_ONCE, ITEMS_AT_ONCE = 8192, 16384
+SCORES_AT_ONCE = 4_000_000
 
 
 def cosine_top_k(vec: DataFrame, item: str, other: str, value: str, k: int, include_self: bool = True) -> DataFrame:
@@ -74,12 +77,13 @@ def co_occurrence(x: DataFrame, user: str, item: str, value: str) -> DataFrame:
 def dense_index(df: DataFrame, col: str, name: str = "idx") -> DataFrame:
     """Distinct values of ``col`` numbered 0..n-1 in ascending order, without a single-partition sort.
 
-    Values are range-partitioned and sorted; each partition's size gives its
+    Values are range-partitioned and stored once, as range bounds are sampled anew
+    in every evaluation; each partition's size gives its
     offset (a small table of one row per partition), and a row number within
     the partition completes the index.
     """
-    vals = df.select(col).distinct().repartitionByRange(col).sortWithinPartitions(col)
-    vals = vals.withColumn("_pid", F.spark_partition_id())
+    vals = df.select(col).distinct().repartitionByRange(col)
+    vals = saved_table(df.sparkSession, vals.withColumn("_pid", F.spark_partition_id()))
     counts = vals.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.select("_pid", (F.sum("_c").over(Window.orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1))).alias("_off"))
@@ -89,9 +93,11 @@ def dense_index(df: DataFrame, col: str, name: str = "idx") -> DataFrame:
 
 
 def negative_samples(positives: DataFrame, items: DataFrame, user: str, item: str, n: int = 3,
-                     seed: int = 42) -> DataFrame:
+                     seed: int = 42, owned: DataFrame | None = None) -> DataFrame:
     """``n`` uniform item draws per positive pair; draws the user already has are dropped.
 
+    ``owned`` lists the pairs that users have if ``positives`` are only a part of them.
+
     Draws are ``hash(seed, user, item, j) mod N`` into a dense item index, so the
     same seed gives the same rows whatever the partitioning.
     """
@@ -101,61 +107,49 @@ def negative_samples(positives: DataFrame, items: DataFrame, user: str, item: st
     draws = draws.select(user, F.pmod(F.xxhash64(F.lit(seed), F.col(user), F.col(item), F.col("_j")),
                                       n_items).alias("_idx"))
     drawn = draws.join(idx, "_idx").select(user, item)
-    return drawn.join(positives.select(user, item), [user, item], "left_anti").select(
+    return drawn.join((owned or positives).select(user, item), [user, item], "left_anti").select(
         user, item, F.lit(0).alias("label"))
 
 
-def _top_k_block(users: pd.DataFrame, item_ids: np.ndarray, item_mat: np.ndarray, k: int,
-                 user_col: str) -> pd.DataFrame:
-    u = np.stack(users["_vec"].to_numpy()) if len(users) else np.zeros((0, item_mat.shape[1]))
-    scores = u @ item_mat.T
-    kk = min(k, len(item_ids))
-    rows_u, rows_r, rows_i, rows_s = [], [], [], []
-    for r, uid in enumerate(users[user_col].to_numpy()):
-        s = scores[r]
-        # Order by score descending, then by item id ascending, exactly.
-        order = np.lexsort((item_ids, -s))[:kk]
-        rows_u.extend([uid] * kk)
-        rows_r.extend(range(1, kk + 1))
-        rows_i.extend(item_ids[order])
-        rows_s.extend(s[order])
-    return pd.DataFrame({user_col: rows_u, "rank": np.array(rows_r, dtype="int32"),
-                         "item_id": np.array(rows_i, dtype="int64"), "score": np.array(rows_s, dtype=float)})
-
-
-def dot_top_k(spark: SparkSession, users: DataFrame, items: DataFrame, user: str, item: str, vec: str,
-              k: int) -> DataFrame:
+def _block_top_k(k: int):
+    """Best ``k`` items of one item block for each user of one user block."""
+
+    def score(users: pa.Table, items: pa.Table) -> pa.Table:
+        items = items.sort_by("id")
+        matrices = [np.array(t["v"].to_pylist(), float) for t in (users, items)]
+        kept = min(k, items.num_rows) if users.num_rows else 0
+        best, scores = np.zeros((2, users.num_rows, kept))
+        step = max(1, SCORES_AT_ONCE // max(1, items.num_rows))
+        for first in range(0, users.num_rows if kept else 0, step):
+            for row, s in enumerate(matrices[0][first : first + step] @ matrices[1].T, first):
+                # All items that tie with the last place take part, so the smaller id wins.
+                likely = np.flatnonzero(s >= np.partition(s, -kept)[-kept])
+                best[row] = likely[np.argsort(-s[likely], kind="stable")[:kept]]
+                scores[row] = s[best[row].astype(int)]
+        return pa.table({"user": users["id"].take(np.repeat(np.arange(users.num_rows), kept)),
+                         "item": items["id"].take(best.ravel().astype(int)), "score": scores.ravel()})
+
+    return score
+
+
+def dot_top_k(users: DataFrame, items: DataFrame, user: str, item: str, vec: str, k: int) -> DataFrame:
     """Rank items per user by dot product (ties to the smaller item id); keep k.
 
-    Item factors are model-sized; their byte size is checked from the row count
-    and dimension.  Within the limit they are broadcast whole and each user
-    partition is scored with one matrix product; beyond it, item blocks are
-    scored in turn and the per-block top-k lists are merged.
+    Hashes deal users and items to blocks of bounded size.  Each pair of blocks is one
+    matrix product in a task, and the best items of all blocks are merged per user, so
+    neither table has to fit on the driver or in one task.
     """
-    n_items, dim = items.agg(F.count(F.lit(1)), F.max(F.size(vec))).first()
-    n_items, dim = int(n_items or 0), int(dim or 0)
-    u = users.select(F.col(user), F.col(vec).cast("array<double>").alias("_vec"))
-    out_schema = f"{user} {dict(users.dtypes)[user]}, rank int, item_id bigint, score double"
-    n_blocks = max(1, int(np.ceil(n_items * max(dim, 1) * 8 / BROADCAST_LIMIT_BYTES)))
-    parts = []
-    for b in range(n_blocks):
-        block = items if n_blocks == 1 else items.filter(F.pmod(F.xxhash64(item), F.lit(n_blocks)) == b)
-        local = block.select(item, F.col(vec).cast("array<double>")).toPandas()
-        ids = local[item].to_numpy(dtype="int64")
-        mat = np.stack(local[vec].to_numpy()) if len(local) else np.zeros((0, dim))
-        bc = spark.sparkContext.broadcast((ids, mat))
-
-        def score(batches, bc=bc):
-            ids_, mat_ = bc.value
-            for pdf in batches:
-                yield _top_k_block(pdf, ids_, mat_, k, user)
-
-        parts.append(u.mapInPandas(score, out_schema))
-    if len(parts) == 1:
-        return parts[0]
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    ranked = allp.withColumn("rank", F.row_number().over(
-        Window.partitionBy(user).orderBy(F.desc("score"), "item_id")).cast("int"))
-    return ranked.filter(F.col("rank") <= k)
+    user_blocks = max(1, math.ceil(users.count() / USERS_AT_ONCE))
+    item_blocks = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
+
+    def dealt(df: DataFrame, key: str, blocks: int, others: int, own: str, other: str) -> DataFrame:
+        return df.select(F.col(key).alias("id"), F.col(vec).cast("array<double>").alias("v"),
+                         F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias(own),
+                         F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)).groupBy("_ub", "_ib")
+
+    found = dealt(users, user, user_blocks, item_blocks, "_ub", "_ib").cogroup(
+        dealt(items, item, item_blocks, user_blocks, "_ib", "_ub")).applyInArrow(
+        _block_top_k(k), f"user {dict(users.dtypes)[user]}, item {dict(items.dtypes)[item]}, score double")
+    order = Window.partitionBy("user").orderBy(F.desc("score"), "item")
+    return found.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k).select(
+        F.col("user").alias(user), "rank", F.col("item").alias(item), "score")

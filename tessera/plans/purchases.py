@@ -6,15 +6,14 @@ the user's age band.  An order has one user and one time.
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import recommend as R
-from tessera.sources.tables import output_path, read_table
+from tessera.sources.tables import dataset_tag, output_path, read_table, saved_table
 
 FLAGS = ["is_organic", "is_vegan", "is_gluten_free", "is_local", "is_frozen", "is_fresh", "is_bulk", "is_premium"]
 
@@ -178,91 +177,87 @@ def fit_als(x: DataFrame, rank: int = 2, iters: int = 50, reg: float = 0.5, alph
     return als.fit(x.select(F.col("_u").cast("int"), F.col("_i").cast("int"), "x"))
 
 
+def _als_factors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Fit implicit ALS on summed purchase counts; user and item factors, written under a tag of the input."""
+    x, users, items = _indexed(_purchases(spark, data_dir))
+    model = fit_als(x)
+    tables = []
+    for name, factors, ids, key, index in (("user_factors", model.userFactors, users, "user_id", "_u"),
+                                           ("item_factors", model.itemFactors, items, "item_id", "_i")):
+        path = output_path(spark, "purchase_als_recommend", dataset_tag(data_dir), name)
+        factors.join(ids, F.col("id") == F.col(index)).select(
+            key, F.col("features").cast("array<double>").alias("features")).write.mode("overwrite").parquet(path)
+        tables.append(spark.read.parquet(path))
+    return tables[0], tables[1]
+
+
 def purchase_als_recommend(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
     """Implicit ALS on summed purchase counts; top-k items per user (bought items allowed).
 
     User and item factor tables (original ids, ``array<double>``) are written
     for later scoring.
     """
-    x, users, items = _indexed(_purchases(spark, data_dir))
-    model = fit_als(x)
-    uf = model.userFactors.join(users, model.userFactors["id"] == users["_u"]).select(
-        "user_id", F.col("features").cast("array<double>").alias("features"))
-    itf = model.itemFactors.join(items, model.itemFactors["id"] == items["_i"]).select(
-        "item_id", F.col("features").cast("array<double>").alias("features"))
-    upath = output_path(spark, "purchase_als_recommend", "user_factors")
-    ipath = output_path(spark, "purchase_als_recommend", "item_factors")
-    uf.write.mode("overwrite").parquet(upath)
-    itf.write.mode("overwrite").parquet(ipath)
-    return R.dot_top_k(spark, spark.read.parquet(upath), spark.read.parquet(ipath), "user_id", "item_id",
-                       "features", k)
+    return R.dot_top_k(*_als_factors(spark, data_dir), "user_id", "item_id", "features", k)
 
 
 def purchase_dot_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Rank items per user by the dot product of the written ALS factors (fits them if absent)."""
-    upath = output_path(spark, "purchase_als_recommend", "user_factors")
-    ipath = output_path(spark, "purchase_als_recommend", "item_factors")
-    try:
-        users, items = spark.read.parquet(upath), spark.read.parquet(ipath)
-    except Exception:
-        purchase_als_recommend(spark, data_dir)
-        users, items = spark.read.parquet(upath), spark.read.parquet(ipath)
-    return R.dot_top_k(spark, users, items, "user_id", "item_id", "features", k)
+    """Rank items per user by the dot product of ALS factors fitted on the given purchases."""
+    return R.dot_top_k(*_als_factors(spark, data_dir), "user_id", "item_id", "features", k)
+
+
+def _dot(a: str, b: str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 
 
 def purchase_hybrid_recommend(spark: SparkSession, data_dir: str, dim: int = 10, k: int = 3,
                               seed: int = 42) -> DataFrame:
-    """Factorization machine on ids and side features, trained on positives and sampled negatives.
-
-    The fitted model's score of (user, item) splits into a user part, an item
-    part and a dot product of a user vector with an item vector, so ranking all
-    items for every user is the same blocked dot-product top-k as for ALS, with
-    the biases carried as two extra coordinates.
+    """Probability that a user buys an item, from latent factors of both and side features; the best k items.
+
+    Half of the known pairs fit ALS factors.  The other half and sampled negatives fit a
+    logistic regression on their dot product, the item's popularity, and how much the
+    user's age band favours the item's flags; so the factors are weighed by what they
+    tell about pairs they have not seen.  The last purchase of each user is learned from nowhere.
+    The score is again a dot product of a user's and an item's vector, and the model on
+    the driver doesn't grow with users or items.
     """
     p = _purchases(spark, data_dir)
-    train_lines, held = leave_last_out(p)
-    pos = train_lines.select("user_id", "item_id").distinct()
-    held_pairs = held.select("user_id", "item_id").distinct()
-    pos = pos.join(held_pairs, ["user_id", "item_id"], "left_anti")
-    neg = R.negative_samples(pos, p.select("item_id"), "user_id", "item_id", 3, seed)
-    data = pos.withColumn("label", F.lit(1.0)).unionByName(neg.withColumn("label", F.col("label").cast("double")))
-    users = R.dense_index(p, "user_id", "_u")
-    items = R.dense_index(p, "item_id", "_i")
-    bins = R.dense_index(p, "user_feature_bin", "_b")
-    uattr = p.groupBy("user_id").agg(F.min("user_feature_bin").alias("user_feature_bin"))
-    iattr = item_attributes(p)
-    n_u = users.agg(F.count(F.lit(1))).first()[0]
-    n_i = items.agg(F.count(F.lit(1))).first()[0]
-    n_b = bins.agg(F.count(F.lit(1))).first()[0]
-    data = (data.join(users, "user_id").join(items, "item_id").join(uattr, "user_id")
-            .join(bins, "user_feature_bin").join(iattr.drop("item_name"), "item_id"))
-    enc = OneHotEncoder(inputCols=["_u", "_i", "_b"], outputCols=["_uv", "_iv", "_bv"], dropLast=False)
-    enc_model = enc.fit(spark.createDataFrame([(n_u - 1, n_i - 1, n_b - 1)], "_u long, _i long, _b long")
-                        .select(*[F.col(c).cast("double") for c in ["_u", "_i", "_b"]]))
-    feats = VectorAssembler(inputCols=["_uv", "_iv", "_bv", *FLAGS], outputCol="features")
-    prepared = feats.transform(enc_model.transform(
-        data.select("label", *[F.col(c).cast("double") for c in ["_u", "_i", "_b"]],
-                    *[F.col(f).cast("double") for f in FLAGS])))
-    fm = FMClassifier(factorSize=dim, seed=seed, maxIter=100, stepSize=0.05, regParam=0.01,
-                      labelCol="label", featuresCol="features")
-    model = fm.fit(prepared)
-    w = model.linear.toArray()
-    v = model.factors.toArray()
-    w0 = float(model.intercept)
-    off_i, off_b, off_f = n_u, n_u + n_i, n_u + n_i + n_b
-    # User side: own factor plus age-band factor; item side: own factor plus flag factors.
-    u_rows = uattr.join(users, "user_id").join(bins, "user_feature_bin").select("user_id", "_u", "_b").toPandas()
-    i_rows = iattr.join(items, "item_id").select("item_id", "_i", *FLAGS).toPandas()
-    uvec = v[u_rows["_u"].to_numpy()] + v[off_b + u_rows["_b"].to_numpy()]
-    ubias = w[u_rows["_u"].to_numpy()] + w[off_b + u_rows["_b"].to_numpy()]
-    flags = i_rows[FLAGS].to_numpy(dtype=float)
-    ivec = v[off_i + i_rows["_i"].to_numpy()] + flags @ v[off_f: off_f + len(FLAGS)]
-    ibias = w[off_i + i_rows["_i"].to_numpy()] + flags @ w[off_f: off_f + len(FLAGS)]
-    ucols = np.column_stack([uvec, ubias + w0, np.ones(len(uvec))])
-    icols = np.column_stack([ivec, np.ones(len(ivec)), ibias])
-    uf = spark.createDataFrame([(int(a), [float(x) for x in b]) for a, b in zip(u_rows["user_id"], ucols)],
-                               "user_id long, features array<double>")
-    itf = spark.createDataFrame([(int(a), [float(x) for x in b]) for a, b in zip(i_rows["item_id"], icols)],
-                                "item_id long, features array<double>")
-    top = R.dot_top_k(spark, uf, itf, "user_id", "item_id", "features", k)
-    return top.select("user_id", "rank", "item_id", F.expr("1 / (1 + exp(-score))").alias("score"))
+    train, held = leave_last_out(p)
+    train = train.join(held.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    pairs = saved_table(spark, train.groupBy("user_id", "item_id").agg(F.sum("count").cast("double").alias("x")))
+    for_factors = F.pmod(F.xxhash64(F.lit(seed), "user_id", "item_id"), F.lit(2)) == 0
+    user_ids, item_ids = R.dense_index(p, "user_id", "_u"), R.dense_index(p, "item_id", "_i")
+    als = fit_als(pairs.where(for_factors).join(user_ids, "user_id").join(item_ids, "item_id"), rank=dim, iters=15,
+                  reg=1.0, alpha=0.1, seed=seed)
+
+    flags = F.array(*(F.col(f).cast("double") for f in FLAGS))
+    lines = train.join(p.groupBy("user_id").agg(F.min("user_feature_bin").alias("band")), "user_id")
+    means = [F.coalesce(F.avg(F.col(f).cast("double")), F.lit(0.0)) for f in FLAGS]
+    overall = F.array(*map(F.lit, lines.agg(*means).first()))
+    bands = lines.groupBy("band").agg(F.array(*means).alias("rates")).select(
+        "band", F.zip_with("rates", overall, lambda x, y: x - y).alias("taste"))
+    no_factors, no_taste = F.array_repeat(F.lit(0.0), dim), F.array_repeat(F.lit(0.0), len(FLAGS))
+    users = (p.groupBy("user_id").agg(F.min("user_feature_bin").alias("band")).join(bands, "band", "left")
+             .join(user_ids, "user_id").join(als.userFactors, F.col("id") == F.col("_u"), "left")
+             .select("user_id", F.coalesce(F.col("features").cast("array<double>"), no_factors).alias("uf"),
+                     F.coalesce("taste", no_taste).alias("taste")))
+    popular = train.groupBy("item_id").agg(F.count("*").alias("lines"))
+    items = (item_attributes(p).join(popular, "item_id", "left").join(item_ids, "item_id")
+             .join(als.itemFactors, F.col("id") == F.col("_i"), "left")
+             .select("item_id", F.coalesce(F.col("features").cast("array<double>"), no_factors).alias("if"),
+                     F.transform(flags, lambda x: F.coalesce(x, F.lit(0.0))).alias("flags"),
+                     F.log(F.coalesce("lines", F.lit(0)) + 0.5).alias("popularity")))
+    users, items = saved_table(spark, users), saved_table(spark, items)
+
+    positive = pairs.where(~for_factors).select("user_id", "item_id", F.lit(1).alias("label"))
+    negative = R.negative_samples(positive, p.select("item_id"), "user_id", "item_id", 3, seed,
+                                  owned=p.select("user_id", "item_id").distinct())
+    rows = positive.unionByName(negative).join(users, "user_id").join(items, "item_id").select("label", array_to_vector(
+        F.array(_dot("uf", "if"), _dot("taste", "flags"), "popularity")).alias("features"))
+    model = LogisticRegression(regParam=1e-3).fit(rows)
+    latent, taste, popularity = model.coefficients.toArray().tolist()
+    own = model.intercept + popularity * F.col("popularity")
+    top = R.dot_top_k(
+        users.select("user_id", F.concat(F.transform("uf", lambda x: x * latent), F.transform("taste", lambda x: x * taste),
+                                         F.array(F.lit(1.0))).alias("v")),
+        items.select("item_id", F.concat("if", "flags", F.array(own)).alias("v")), "user_id", "item_id", "v", k)
+    return top.withColumn("score", 1 / (1 + F.exp(-F.col("score"))))

@@ -1,7 +1,9 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.recommend import basket_pairs, dense_index, negative_samples
+from tessera.operators.recommend import basket_pairs, dense_index, dot_top_k, negative_samples
+from tessera.operators import recommend
 from tessera.plans import purchases as P
 from tests.oracle import assert_same
 
@@ -59,3 +61,28 @@ def test_als_lists_are_ordered(spark, sf001):
         scores = [s for _, s, _ in lst]
         assert scores == sorted(scores, reverse=True)
         assert len({i for _, _, i in lst}) == len(lst)
+
+
+def test_dot_top_k_over_several_blocks(spark, monkeypatch):
+    for name, rows in (("USERS_AT_ONCE", 9), ("ITEMS_AT_ONCE", 7), ("SCORES_AT_ONCE", 20)):
+        monkeypatch.setattr(recommend, name, rows)
+    rng = np.random.default_rng(5)
+    users, items = rng.integers(-2, 3, (30, 3)).astype(float), rng.integers(-2, 3, (25, 3)).astype(float)
+    tables = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(t)], f"{key} long, v array<double>")
+              for t, key in ((users, "u"), (items, "i"))]
+    got = {(r["u"], r["rank"]): (r["i"], r["score"]) for r in dot_top_k(*tables, "u", "i", "v", 4).collect()}
+    scores = users @ items.T
+    expected = {(u, r + 1): (i, scores[u, i]) for u in range(30)
+                for r, i in enumerate(np.argsort(-scores[u], kind="stable")[:4])}
+    assert got == expected
+    assert dot_top_k(tables[0], tables[1].limit(0), "u", "i", "v", 4).count() == 0
+
+
+def test_hybrid_finds_held_out_items_about_as_often_as_popular_ones(spark, sf001):
+    top = P.purchase_hybrid_recommend(spark, sf001).collect()
+    train, held = P.leave_last_out(spark.read.parquet(f"{sf001}/purchases.parquet"))
+    popular = {r[0] for r in train.groupBy("item_id").count().orderBy(F.desc("count"), "item_id").limit(3).collect()}
+    wanted = {(r["user_id"], r["item_id"]) for r in held.collect()}
+    assert all(0 <= r["score"] <= 1 for r in top)
+    hits = len(wanted & {(r["user_id"], r["item_id"]) for r in top})
+    assert hits >= 0.95 * sum(i in popular for _, i in wanted)
