@@ -1,4 +1,4 @@
-"""Remove passages that texts share, by hashes of runs of consecutive sentences."""
+"""Remove passages that texts share, by hashes of runs of consecutive pieces."""
 
 from __future__ import annotations
 
@@ -16,45 +16,50 @@ from tessera.llm.textblocks import (
     word_bounds,
 )
 
-#: A sentence of more words is also cut at commas, colons and semicolons.
-LONG_SENTENCE = 20
+#: Of so many words in a row without a mark, the one with the smallest hash begins a new piece.
+WINDOW_WORDS = 8
 
-_STOP, _PAUSE = np.zeros(256, bool), np.zeros(256, bool)
-_STOP[list(b".!?")] = True
-_PAUSE[list(b",;:")] = True
+_MARK = np.zeros(256, bool)
+_MARK[list(b".!?,;:")] = True
 
 
-def _sentences(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word starts and ends, the first word of each sentence, and the first sentence of each text; all with a last end."""
+def _pieces(block: Block) -> tuple[np.ndarray, ...]:
+    """Word starts and hashes, the first word of each piece, and the first piece of each text; the last two with an end.
+
+    Where a piece begins depends only on the few words around, so that copies of a passage are cut alike in any text.
+    """
     starts, ends, first_word = word_bounds(block)
     if not len(starts):
-        return starts, ends, np.zeros(1, np.int64), np.zeros(len(block.bounds), np.int64)
-    last_byte = block.data[ends - 1]
+        return starts, np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(len(block.bounds), np.int64)
+    hashes = substring_hashes(rolling_sums(block.data), starts, ends)
     lines = np.concatenate([[0], np.cumsum(block.data == 10)])
-    stop = _STOP[last_byte] | (lines[np.append(starts[1:], len(block.data))] > lines[ends])
-    stop[first_word[1:][np.diff(first_word) > 0] - 1] = True
-    closed = np.flatnonzero(stop)
-    long = np.repeat(np.diff(closed, prepend=-1) > LONG_SENTENCE, np.diff(closed, prepend=-1))
-    first = np.concatenate([[0], np.flatnonzero(stop | (long & _PAUSE[last_byte])) + 1])
-    return starts, ends, first, np.searchsorted(first, first_word)
+    closed = _MARK[block.data[ends - 1]] | (lines[np.append(starts[1:], len(block.data))] > lines[ends])
+    closed[first_word[1:][np.diff(first_word) > 0] - 1] = True
+    begins = np.concatenate([[True], closed])
+    if len(starts) >= WINDOW_WORDS:
+        clause = np.cumsum(begins[:-1])
+        whole = np.flatnonzero(clause[: 1 - WINDOW_WORDS] == clause[WINDOW_WORDS - 1 :])
+        begins[whole + np.lib.stride_tricks.sliding_window_view(hashes, WINDOW_WORDS)[whole].argmin(axis=1)] = True
+    first = np.flatnonzero(begins)
+    return starts, hashes, first, np.searchsorted(first, first_word)
 
 
 def _spans(block: Block, min_words: int) -> tuple[np.ndarray, ...]:
-    """All spans: first sentence, end, hash and text; then the sentences.
+    """All spans: first piece, end, hash and text; then the pieces.
 
-    A span is the shortest run of at least two sentences and ``min_words`` words from a sentence on, or up to one.
+    A span is the shortest run of at least two pieces and ``min_words`` words from a piece on, or up to one.
     """
-    starts, ends, first, first_sentence = _sentences(block)
+    starts, hashes, first, first_piece = _pieces(block)
     n = len(first) - 1
-    text_of = np.repeat(np.arange(len(block.bounds) - 1), np.diff(first_sentence))
+    text_of = np.repeat(np.arange(len(block.bounds) - 1), np.diff(first_piece))
     index = np.arange(n)
     onward = np.maximum(np.searchsorted(first, first[:-1] + min_words), index + 2)
     back = np.minimum(np.searchsorted(first, first[1:] - min_words, side="right") - 1, index - 1)
-    right, left = onward <= first_sentence[1:][text_of], back >= first_sentence[:-1][text_of]
+    right, left = onward <= first_piece[1:][text_of], back >= first_piece[:-1][text_of]
     both = np.unique(np.concatenate([index[right] * (n + 1) + onward[right], back[left] * (n + 1) + index[left] + 1]))
     begin, end = both // (n + 1), both % (n + 1)
-    words = rolling_code_sums(substring_hashes(rolling_sums(block.data), starts, ends))
-    return begin, end, substring_hashes(words, first[begin], first[end]), text_of[begin], (starts, first, first_sentence)
+    words = rolling_code_sums(hashes)
+    return begin, end, substring_hashes(words, first[begin], first[end]), text_of[begin], (starts, first, first_piece)
 
 
 def span_hashes(texts: pa.Array, min_words: int) -> pa.Array:
@@ -68,35 +73,40 @@ def span_hashes(texts: pa.Array, min_words: int) -> pa.Array:
 
 
 def without_spans(texts: pa.Array, found: pa.Array, min_words: int) -> pa.Array:
-    """Each text without the sentences of spans in its list ``found`` or seen before in the text, and their number."""
+    """Each text without the pieces of spans in its list ``found`` or seen before in the text, and their number."""
     out, counts = [], []
     for block in blocks(texts):
-        begin, end, hashes, text_of, (starts, first, first_sentence) = _spans(block, min_words)
+        begin, end, hashes, text_of, (starts, first, first_piece) = _spans(block, min_words)
         dropped = np.zeros(len(first), np.int64)
         cuts = np.searchsorted(text_of, np.arange(len(block.bounds)))
         for i in range(len(block.bounds) - 1):
             own = slice(cuts[i], cuts[i + 1])
-            again = np.ones(own.stop - own.start, bool)
-            again[np.unique(hashes[own], return_index=True)[1]] = False
+            _, earliest, which = np.unique(hashes[own], return_index=True, return_inverse=True)
+            copied = earliest[which]
+            again = copied < np.arange(len(copied))
+            # A copy that overlaps the first one loses only what lies behind it.
+            lost_from = np.where(again, np.maximum(begin[own], end[own][copied]), begin[own])
             listed = found[block.first + i].as_py()
             if listed:
-                again |= np.isin(hashes[own], np.array(listed, np.int64).view(np.uint64))
-            np.add.at(dropped, begin[own][again], 1)
+                elsewhere = np.isin(hashes[own], np.array(listed, np.int64).view(np.uint64))
+                lost_from[elsewhere] = begin[own][elsewhere]
+                again |= elsewhere
+            np.add.at(dropped, lost_from[again], 1)
             np.subtract.at(dropped, end[own][again], 1)
         gone = np.cumsum(dropped)[:-1] > 0
-        # A sentence reaches to the next one's first word, and the last one to the end of its text.
-        sentence_starts = starts[first[:-1]] if len(starts) else starts
-        limits = np.append(sentence_starts[1:], len(block.data))
+        # A piece reaches to the next one's first word, and the last one to the end of its text.
+        piece_starts = starts[first[:-1]] if len(starts) else starts
+        limits = np.append(piece_starts[1:], len(block.data))
         for i, (a, b) in enumerate(zip(block.bounds[:-1].tolist(), (block.bounds[1:] - 1).tolist(), strict=True)):
-            s, e = first_sentence[i], first_sentence[i + 1]
+            s, e = first_piece[i], first_piece[i + 1]
             lost = gone[s:e]
             counts.append(int(lost.sum()))
             if not counts[-1]:
                 out.append(texts[block.first + i].as_py())
                 continue
             kept = np.flatnonzero(~lost) + s
-            parts = [block.data[a : sentence_starts[s]].tobytes()]
-            parts += [block.data[sentence_starts[k] : min(limits[k], b)].tobytes() for k in kept.tolist()]
+            parts = [block.data[a : piece_starts[s]].tobytes()]
+            parts += [block.data[piece_starts[k] : min(limits[k], b)].tobytes() for k in kept.tolist()]
             out.append(b"".join(parts).decode().strip())
     return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(counts, pa.int64())], names=["text", "n"])
 
@@ -105,13 +115,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                              count_col: str | None = None) -> DataFrame:
     """Remove every repeated passage but its first copy; the columns stay as they are.
 
-    A passage is a run of several sentences with at least ``min_words`` words in all.  Its
-    first copy is the first in the text with the smallest id.  Sentences end with a
-    stop mark or a line; white space between words doesn't matter.  Single sentences that
-    many texts share stay, and so does a text that is null or empty.  A text that is
-    repeated as a whole becomes empty.  Rows with the same id, and rows without one, count
-    as one document and don't take passages from each other.  ``count_col`` names a new
-    column with the number of removed sentences.
+    A passage is a run of pieces with at least ``min_words`` words in all.  Its first copy is
+    the first in the text with the smallest id.  Pieces end at a stop mark, comma, colon,
+    semicolon or line, and where words go on without any, at places that the words
+    themselves fix.  So a repeated run of ``min_words`` + 29 words always holds a passage,
+    with marks or without; up to a few words at its ends may stay.  White space between
+    words on a line doesn't matter.  Shorter sentences that many texts share stay, and so does
+    a text that is null or empty.  A text that is repeated as a whole becomes empty.  Rows
+    with the same id, and rows without one, count as one document and don't take passages
+    from each other.  ``count_col`` names a new column with the number of removed pieces.
     """
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63)))
     spans = docs.select(key.alias("doc"), F.explode(F.arrow_udf(

@@ -206,3 +206,18 @@ def test_repeated_passages_go_but_first(spark):
     assert got == {5: "Own begin here. Own end.", 2: shared, 9: "Else One two three four five six. Last words.",
                    1: None, None: "", 7: "Hi."}
     assert remove_repeated_passages(table.limit(0)).count() == 0
+
+
+def test_repeated_passages_without_marks_go(spark):
+    passage, whole = (" ".join(f"{stem}{i}" for i in range(n)) for stem, n in (("in", 60), ("all", 300)))
+    periodic = " ".join(["again and"] * 40)
+    rows = [(1, f"some words before {passage} and after"), (2, f"Other text, then {passage} goes on here"),
+            (3, whole), (4, whole), (5, periodic)]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == rows[0][1] and got[3] == whole and got[4] == ""
+    runs = {tuple(passage.split()[i : i + 50]) for i in range(11)}
+    left = got[2].split()
+    assert not runs & {tuple(left[i : i + 50]) for i in range(len(left))}
+    assert left[:3] == ["Other", "text,", "then"] and left[-3:] == ["goes", "on", "here"]
+    # The first copy of words that repeat themselves stays.
+    assert periodic.startswith(got[5]) and 20 <= len(got[5].split()) < 30
