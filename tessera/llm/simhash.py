@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.textblocks import LOWER, Block, blocks, ragged_indices, word_bounds
-from tessera.llm.tiles import local_labels, pair_ranges, tiled
+from tessera.llm.tiles import joined_labels, pair_ranges, tiled
 from tessera.sources.tables import saved_table
 
 SEED = 42
@@ -78,7 +78,7 @@ def _links(radius: int):
         high = np.searchsorted(place, base + ones + radius, side="right")
         start = np.maximum(start, low)
         lengths = np.maximum(np.minimum(end, high) - start, 0)
-        found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        label = np.arange(len(node))
         total = np.cumsum(lengths)
         first = 0
         while first < len(lengths):
@@ -86,10 +86,8 @@ def _links(radius: int):
             b = ragged_indices(start[first:last], lengths[first:last])
             a = np.repeat(np.arange(first, last), lengths[first:last])
             near = np.bitwise_count(bits[a] ^ bits[b]) <= radius
-            found_a.append(a[near])
-            found_b.append(b[near])
+            label = joined_labels(label, a[near], b[near])
             first = last
-        label = local_labels(len(node), np.concatenate(found_a), np.concatenate(found_b))
         linked = np.flatnonzero(label != np.arange(len(node)))
         return pa.table({"a": node[linked], "b": node[label[linked]]})
 
@@ -114,7 +112,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
     keys = F.array(*(F.xxhash64(F.lit(lo), F.shiftrightunsigned("node", lo).bitwiseAND((1 << (hi - lo)) - 1))
                      for lo, hi in zip(edges, edges[1:], strict=False)))
     rows = nodes.select("node", F.explode(keys).alias("bucket"))
-    work = tiled(rows, nodes.count() * (radius + 1))
+    work = tiled(rows)
     links = work.groupBy("task_group").applyInArrow(_links(radius), "a long, b long")
     labels = connected_components(spark, links)
     classes = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -14,21 +14,25 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import saved_table
+
 TILE_ROWS = 4096
 GROUP_ROWS = 50_000
 
 
-def tiled(rows: DataFrame, n_rows: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+def tiled(rows: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Deal ``rows`` (columns ``bucket`` and ``node``, both long) to comparison groups.
 
     Adds ``pair`` (one value per pair of tiles), ``side`` (0 or 1: which of the two
     tiles the row is in) and ``task_group``.  Rows alone in their bucket are left
-    out, since they have nothing to be compared with.  ``n_rows`` is the number of
-    rows and only sets the number of groups.
+    out, since they have nothing to be compared with.  A row is copied once for every
+    tile of its bucket; the number of groups follows these copies, so that a group keeps
+    its size however large a bucket is.
     """
-    sizes = (rows.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1")
-             .select(F.col("bucket").alias("_b"), F.ceil(F.col("_n") / tile_rows).cast("int").alias("_tiles")))
-    groups = max(1, math.ceil(n_rows / GROUP_ROWS))
+    sizes = saved_table(rows.sparkSession, rows.groupBy(F.col("bucket").alias("_b")).agg(F.count("*").alias("_n"))
+                        .where("_n > 1").withColumn("_tiles", F.ceil(F.col("_n") / tile_rows).cast("int")))
+    copies = sizes.agg(F.sum(F.col("_n") * F.col("_tiles"))).first()[0] or 0
+    groups = max(1, math.ceil(copies / GROUP_ROWS))
     return (
         rows.join(sizes, F.col("bucket") == F.col("_b"))
         .withColumn("_tile", F.pmod(F.xxhash64("node"), F.col("_tiles")).cast("int"))
@@ -36,7 +40,7 @@ def tiled(rows: DataFrame, n_rows: int, tile_rows: int = TILE_ROWS) -> DataFrame
         .withColumn("pair", F.xxhash64("bucket", F.least("_tile", "_other"), F.greatest("_tile", "_other")))
         .withColumn("side", (F.col("_tile") > F.col("_other")).cast("int"))
         .withColumn("task_group", F.pmod("pair", F.lit(groups)))
-        .drop("_b", "_tiles", "_tile", "_other")
+        .drop("_b", "_n", "_tiles", "_tile", "_other")
     )
 
 
@@ -68,3 +72,10 @@ def local_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = label[label]
         if np.array_equal(label, before):
             return label
+
+
+def joined_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels as of ``local_labels`` once the links a-b are added to those that gave ``label``."""
+    a, b = label[a], label[b]
+    apart = a != b
+    return local_labels(len(label), a[apart], b[apart])[label] if apart.any() else label

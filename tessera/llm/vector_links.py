@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.textblocks import mix, ragged_indices
-from tessera.llm.tiles import local_labels, pair_ranges, tiled
+from tessera.llm.tiles import joined_labels, pair_ranges, tiled
 from tessera.sources.tables import saved_table
 
 PAIRS_AT_ONCE = 250_000
@@ -99,7 +99,7 @@ def _compare(plan: Projections):
             high[:, p] = np.searchsorted(listed, values[:, p] + plan.window, side="right")
 
         links = np.zeros(len(node), np.int64)
-        found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        label = np.arange(len(node))
         total = np.cumsum(lengths)
         first = 0
         while first < len(lengths):
@@ -120,10 +120,8 @@ def _compare(plan: Projections):
             a, b = a[near], b[near]
             links += np.bincount(a, copies[b], len(node)).astype(np.int64)
             links += np.bincount(b, copies[a], len(node)).astype(np.int64)
-            found_a.append(a)
-            found_b.append(b)
+            label = joined_labels(label, a, b)
             first = last
-        label = local_labels(len(node), np.concatenate(found_a), np.concatenate(found_b))
         seen = np.flatnonzero(links)
         return pa.table({"a": node[seen], "b": node[label[seen]], "n": links[seen]})
 
@@ -168,7 +166,7 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, id_col: str
 
     routed = classes.select("node", "copies", "vector", F.posexplode(F.arrow_udf(route, "array<long>")("vector"))
                             .alias("round", "bucket"))
-    work = tiled(routed, classes.count() * plan.rounds)
+    work = tiled(routed)
     found = saved_table(spark, work.groupBy("task_group").applyInArrow(_compare(plan), "a long, b long, n long"))
 
     labels = connected_components(spark, found.select("a", "b"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm import byte_bpe, kneser_ney, neighbours, recurrent
+from tessera.llm import byte_bpe, kneser_ney, neighbours, recurrent, tiles, vector_links
 from tessera.llm.cutting_stock import solve
 from tessera.llm.main_text import main_text
 from tessera.llm.packing import pack_documents
@@ -145,6 +146,26 @@ def fingerprint(text):
     return sum(1 << i for i in range(64) if 2 * sum(h >> i & 1 for h in hashes) > len(hashes))
 
 
+def test_large_bucket_is_dealt_to_groups_of_bounded_size(spark):
+    rows = spark.range(20_000).select(F.lit(1).cast("long").alias("bucket"), F.xxhash64("id").alias("node"))
+    sizes = [r["count"] for r in tiles.tiled(rows, tile_rows=1000).groupBy("task_group").count().collect()]
+    assert sum(sizes) == 20_000 * 20 and max(sizes) < 2 * tiles.GROUP_ROWS
+
+
+def test_links_of_near_copies_take_little_memory():
+    n, plan = 3000, vector_links.Projections(8, 0.95)
+    vectors = 1 + np.random.default_rng(5).normal(0, 0.001, (n, 8))
+    zeros = np.zeros(n, np.int64)
+    rows = pa.table({"pair": zeros, "side": zeros, "node": np.arange(n), "copies": zeros + 1, "round": zeros,
+                     "vector": pa.array(vectors.tolist())})
+    tracemalloc.start()
+    found = vector_links._compare(plan)(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["b"].to_pylist() == [0] * n and found["n"].to_pylist() == [n - 1] * n
+    assert peak < n * n / 2 * 16  # less than a list of all links
+
+
 def test_simhash_groups_equal_brute_force(spark, docs):
     rows = [(r.doc_id, fingerprint(r.text)) for r in docs.collect()]
     got = near_duplicate_groups(spark, docs)
