@@ -125,11 +125,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "do
                          shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """Keep one row of each group of near duplicates, that with the smallest id, with all its columns.
 
-    Of rows that share an id one stays.  A hash of the text takes the place of a null id.
+    Rows that share an id count as different texts unless their texts are equal.  A hash of
+    the text takes the place of a null id.
     """
     names = {c.lower() for c in docs.columns}
     key = next(n for i in range(len(names) + 1) if (n := f"row_key_{i}") not in names)
-    keyed = docs.withColumn(key, F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)))
+    digest = F.xxhash64(text_col)
+    keyed = docs.withColumn(key, F.struct(F.coalesce(F.col(id_col).cast("long"), digest).alias("id"), digest.alias("text")))
     groups = near_duplicate_groups(spark, keyed, key, text_col, shingle_words, radius)
     first = groups.where(F.col(key) == F.col("component_id")).select(key)
     return keyed.join(first, key, "left_semi").dropDuplicates([key]).select(docs.columns)

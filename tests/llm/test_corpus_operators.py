@@ -219,6 +219,13 @@ def test_packing_places_every_token_once(spark, docs):
     assert (sum(p * n for p, n in plan) == demand).all() and all(p @ [3, 5, 8, 13, 20] <= 40 for p, _ in plan)
 
 
+def test_different_texts_with_one_id_stay(spark):
+    first, second = (" ".join(f"{stem}{i}" for i in range(80)) for stem in ("one", "two"))
+    rows = [(1, first), (1, second), (1, first), (2, first), (3, second)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [(1, first), (1, second)]
+
+
 def test_repeated_passages_go_but_first(spark):
     shared = "One two three four five six. Seven eight nine ten eleven twelve.\nThirteen fourteen fifteen sixteen seventeen."
     rows = [(5, f"Own begin here. {shared} Own end."), (2, shared), (9, f"Else {shared} Last words."), (1, None), (None, ""), (7, "Hi.")]
