@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, kneser_ney, neighbours, recurrent
+from tessera.llm import byte_bpe, kneser_ney, neighbours, piece_bpe, recurrent
 from tessera.llm.main_text import extract_main_text
 from tessera.llm.packing import pack_documents
 from tessera.llm.passages import remove_repeated_passages
@@ -72,6 +72,24 @@ def document_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: st
     return read_table(spark, data_dir, "documents").select("doc_id", found.alias("d")).select("doc_id", "d.*")
 
 
+def document_piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document to SentencePiece ids and decode them again; digests of both let runs be compared."""
+    model = _tokenizer("piece_bpe_32k.model", tokenizer_dir)
+
+    def digests(texts: pa.Array) -> pa.Array:
+        codec, counts, of_ids, of_texts = piece_bpe.loaded(model), [], [], []
+        for ids, ends in codec.encode(texts):
+            counts.append(np.diff(ends, prepend=0))
+            of_ids += [hashlib.sha256(b).hexdigest() for b in codec.decimals(ids, ends)]
+            of_texts += [hashlib.sha256(t.encode()).hexdigest() for t in codec.decode(ids, ends)]
+        return pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int64()),
+                                           pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())],
+                                          names=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    found = F.arrow_udf(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")("text")
+    return read_table(spark, data_dir, "documents").select("doc_id", found.alias("d")).select("doc_id", "d.*")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document by its nearest labelled documents; a fifth of the documents is never learned from."""
     docs = read_table(spark, data_dir, "documents")
