@@ -16,6 +16,8 @@ from tessera.sources.tables import saved_table
 SEED = 42
 FINGERPRINT_BITS = 64
 PAIRS_AT_ONCE = 4_000_000
+#: Text whose shingles are hashed at once; each hash is spread to 64 bytes for a while.
+HASHED_BYTES = 1 << 19
 
 
 def _fingerprints(block: Block, shingle_words: int) -> np.ndarray:
@@ -56,7 +58,7 @@ def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     """
 
     def hashed(texts: pa.Array) -> pa.Array:
-        parts = [_fingerprints(b, shingle_words) for b in blocks(texts)]
+        parts = [_fingerprints(b, shingle_words) for b in blocks(texts, HASHED_BYTES)]
         return pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64))
 
     return F.arrow_udf(hashed, "long")(text)
