@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -128,33 +129,9 @@ def _compare(plan: Projections):
     return compare
 
 
-def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, id_col: str = "vec_id",
-                           vector_col: str = "embedding", cosine: float = 0.95) -> DataFrame:
-    """Link vectors with a cosine of at least ``cosine`` and group what links reach.
-
-    Returns one row per input row: the id, ``n_links`` (other rows linked directly),
-    ``component_id`` (smallest id in the group) and ``kept`` (whether the row has that id).
-    A vector that is null, empty or zero, or holds a null or non-finite component, or has
-    another length than most, links with nothing; a null id counts as its own component.
-
-    Equal vectors are compared once and counted with their number of copies.  Each link is
-    verified with the cosine in double precision, so none is false; how many true ones may be
-    missed is stated at ``Projections``.
-    """
-    values = F.col(vector_col)
-    # A sum over magnitudes is null, NaN or infinite if a component is, and 0 for the zero vector.
-    size = F.aggregate(values, F.lit(0.0), lambda s, x: s + F.abs(x.cast("double")))
-    usable = F.coalesce((size > 0) & (size < float("inf")) & ~F.isnan(size), F.lit(False))
-    rows = vectors.select(F.col(id_col).alias("id"), F.when(usable, values.cast("array<double>")).alias("vector"))
-    lengths = rows.where("vector is not null").groupBy(F.size("vector").alias("d")).count()
-    common = lengths.orderBy(F.desc("count"), "d").first()
-    dimension = common["d"] if common else 1
-    rows = rows.withColumn("vector", F.when(F.size("vector") == dimension, F.col("vector")))
-
-    whole = rows.where("vector is not null")
-    # The digest stands for the vector in joins, in place of all its components.
-    digest = F.sha2(F.to_json(F.struct("vector")), 256)
-    classes = saved_table(spark, whole.groupBy(digest.alias("digest")).agg(
+def _named_classes(spark: SparkSession, rows: DataFrame, dimension: int, cosine: float) -> DataFrame:
+    """Distinct vectors of one length by ``digest``: the smallest id of their group and their number of links."""
+    classes = saved_table(spark, rows.groupBy("digest").agg(
         F.count("*").alias("copies"), F.min("id").alias("id"), F.first("vector").alias("vector"))
         .withColumn("node", F.xxhash64("digest")))
     plan = Projections(dimension, cosine)
@@ -173,8 +150,36 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, id_col: str
     direct = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     named = classes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("smallest"))
-    named = named.join(smallest, "component").join(direct, "node", "left").select(
+    return named.join(smallest, "component").join(direct, "node", "left").select(
         "digest", "smallest", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"))
+
+
+def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, id_col: str = "vec_id",
+                           vector_col: str = "embedding", cosine: float = 0.95) -> DataFrame:
+    """Link vectors with a cosine of at least ``cosine`` and group what links reach.
+
+    Returns one row per input row: the id, ``n_links`` (other rows linked directly),
+    ``component_id`` (smallest id in the group) and ``kept`` (whether the row has that id).
+    A vector that is null, empty or zero, or holds a null or non-finite component, links with
+    nothing; a null id counts as its own component.  Vectors link with those of their own length,
+    and each length is a job of its own.
+
+    Equal vectors are compared once and counted with their number of copies.  Each link is
+    verified with the cosine in double precision, so none is false; how many true ones may be
+    missed is stated at ``Projections``.
+    """
+    values = F.col(vector_col)
+    # A sum over magnitudes is null, NaN or infinite if a component is, and 0 for the zero vector.
+    size = F.aggregate(values, F.lit(0.0), lambda s, x: s + F.abs(x.cast("double")))
+    usable = F.coalesce((size > 0) & (size < float("inf")) & ~F.isnan(size), F.lit(False))
+    rows = vectors.select(F.col(id_col).alias("id"), F.when(usable, values.cast("array<double>")).alias("vector"))
+    # The digest stands for the vector in joins, in place of all its components.
+    digest = F.sha2(F.to_json(F.struct("vector")), 256)
+    whole = rows.where("vector is not null").withColumn("digest", digest)
+    lengths = sorted(r["d"] for r in whole.select(F.size("vector").alias("d")).distinct().collect())
+    if not lengths:
+        lengths = [1]
+    named = reduce(DataFrame.unionByName, (_named_classes(spark, whole.where(F.size("vector") == d), d, cosine) for d in lengths))
     return rows.withColumn("digest", F.when(F.col("vector").isNotNull(), digest)).join(named, "digest", "left").select(
         F.col("id").alias(id_col), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("smallest", "id").alias("component_id"),
