@@ -16,3 +16,15 @@ def sample_per_label(labels: DataFrame, id_col: str, label_col: str, per_label:
     rows = rows.groupBy("sample_id").agg(F.min("sample_label").alias("sample_label"))
     order = Window.partitionBy("sample_label").orderBy(F.xxhash64("sample_id"), "sample_id")
     return rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label).drop("n")
+
+
+def sampled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, per_label: int) -> DataFrame:
+    """Columns ``text`` and ``label`` of the documents that ``sample_per_label`` chooses, one row per id.
+
+    Of rows that share an id the first text in alphabetical order is taken.
+    """
+    chosen = F.broadcast(sample_per_label(labels, id_col, label_col, per_label))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = texts.join(chosen, F.col("id") == F.col("sample_id")).groupBy("id").agg(
+        F.min("text").alias("text"), F.first("sample_label").alias("label"))
+    return rows.select("text", "label")

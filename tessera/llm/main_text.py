@@ -90,7 +90,7 @@ class _Page:
 
     def open(self, tag: str, attributes: str) -> None:
         ended, limit = _ENDS.get(tag, {"p"}), _LIMITS.get(tag, BLOCKS - {"p"})
-        for depth in range(len(self.stack) - 1, 0, -1):
+        for depth in range(len(self.stack) - 1, 0, -1) if any(self.is_open[name] for name in ended) else ():
             name = self.nodes[self.stack[depth]].tag
             if name in limit and name not in ended:
                 break

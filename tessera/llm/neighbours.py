@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.labelled import sample_per_label
+from tessera.llm.labelled import sampled_texts
 from tessera.llm.textblocks import Block, blocks, rolling_sums, substring_hashes, word_bounds
 
 PAIR_TERMS = 1024
@@ -100,16 +100,18 @@ def fit_neighbour_vote(spark: SparkSession, docs: DataFrame, labels: DataFrame,
     Terms are hashed pairs of bytes and traits of words.  The space is that of the largest
     singular values of the sample's centred term matrix.  The sample's term vectors, 4 KB
     each, go to the driver; ``labels`` must hold only rows that may be learned from.
+
+    An id counts once, however often it is repeated; of several labels the smaller one counts.  Labels
+    without a document teach nothing.  Texts are read whole, a null text as empty, and extra columns are ignored.
     """
-    chosen = sample_per_label(labels.where(F.col(label_col).isin(0, 1)), id_col, label_col, per_label)
-    rows = (docs.join(F.broadcast(chosen), F.col(id_col) == F.col("sample_id"))
-            .select("sample_label", F.arrow_udf(_term_lists, "array<float>")(text_col).alias("terms"))).toArrow()
+    chosen = sampled_texts(docs, labels.where(F.col(label_col).isin(0, 1)), id_col, text_col, label_col, per_label)
+    rows = chosen.select("label", F.arrow_udf(_term_lists, "array<float>")("text").alias("terms")).toArrow()
     if not len(rows):
         return NeighbourVote(None, neighbours)
     terms = rows["terms"].combine_chunks().flatten().to_numpy().reshape(-1, TERMS)
     centre = terms.mean(axis=0)
     _, directions = np.linalg.eigh((terms - centre).T @ (terms - centre))
     space = np.ascontiguousarray(directions[:, ::-1][:, :dimensions]).astype(np.float32)
-    labels_of = rows["sample_label"].to_numpy().astype(np.float64)
+    labels_of = rows["label"].to_numpy().astype(np.float64)
     model = (centre, space, _unit((terms - centre) @ space), labels_of)
     return NeighbourVote(spark.sparkContext.broadcast(model), neighbours)

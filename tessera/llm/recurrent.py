@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.labelled import sample_per_label
+from tessera.llm.labelled import sampled_texts
 from tessera.llm.textblocks import LOWER, blocks, rolling_sums, substring_hashes, word_bounds
 
 #: Longest byte sequence; longer words are read in parts of this length.
@@ -149,7 +150,8 @@ def _padded(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return codes
 
 
-_known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+#: Word scores by the key of their model; only the last one's are held.
+_known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
 
 @dataclass(frozen=True)
@@ -158,6 +160,7 @@ class LanguageModel:
 
     weights: Broadcast | None
     languages: list[str]
+    key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def predict(self, text: Column | str) -> Column:
         """Struct of ``lang_pred`` and ``score`` (0 to 1) of a text.
@@ -171,8 +174,7 @@ class LanguageModel:
 
     def _word_sums(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Probabilities summed over the positions of distinct words; words of earlier batches are remembered."""
-        name = self.weights.id if hasattr(self.weights, "id") else id(self.weights)
-        keys, sums = _known.get(name, (np.zeros(0, np.uint64), np.zeros((0, len(self.languages)), np.float32)))
+        keys, sums = _known.get(self.key, (np.zeros(0, np.uint64), np.zeros((0, len(self.languages)), np.float32)))
         if len(keys) > _REMEMBERED:
             keys, sums = keys[:0], sums[:0]
         place = np.searchsorted(keys, hashes)
@@ -189,7 +191,7 @@ class LanguageModel:
                     found[part] = position_probabilities(weights, codes).sum(axis=1).T
             keys, sums = np.insert(keys, place[new], hashes[new]), np.insert(sums, place[new], found, axis=0)
             _known.clear()
-            _known[name] = keys, sums
+            _known[self.key] = keys, sums
             place = np.searchsorted(keys, hashes)
         return sums[place]
 
@@ -238,15 +240,15 @@ def fit_language_model(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
     """Train on a bounded sample: so many documents of each language, and so many distinct words of each.
 
     Words are chosen by hash from the whole text.  Rows without text or language teach nothing.
-    ``docs`` must hold only rows that may be learned from.
+    ``docs`` must hold only rows that may be learned from.  An id counts once, however often it is
+    repeated; of several languages the first by name counts.  Extra columns are ignored.
     """
     usable = docs.where(F.col(text_col).isNotNull())
-    chosen = sample_per_label(usable, id_col, lang_col, texts_per_language)
-    rows = (docs.join(F.broadcast(chosen), F.col(id_col) == F.col("sample_id"))
-            .select("sample_label", _sampled_words(words_per_text)(text_col).alias("words"))).toArrow().to_pylist()
-    languages = sorted({r["sample_label"] for r in rows if r["words"]})
+    chosen = sampled_texts(usable, usable, id_col, text_col, lang_col, texts_per_language)
+    rows = chosen.select("label", _sampled_words(words_per_text)("text").alias("words")).toArrow().to_pylist()
+    languages = sorted({r["label"] for r in rows if r["words"]})
     if not languages:
         return LanguageModel(None, [])
-    pairs = sorted((b" " + w + b" ", languages.index(r["sample_label"])) for r in rows for w in r["words"])
+    pairs = sorted((b" " + w + b" ", languages.index(r["label"])) for r in rows for w in r["words"])
     weights = train([w for w, _ in pairs], np.array([k for _, k in pairs]), len(languages))
     return LanguageModel(spark.sparkContext.broadcast(weights), languages)

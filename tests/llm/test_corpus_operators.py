@@ -249,3 +249,34 @@ def test_repeated_passages_without_marks_go(spark):
     assert left[:3] == ["Other", "text,", "then"] and left[-3:] == ["goes", "on", "here"]
     # The first copy of words that repeat themselves stays.
     assert periodic.startswith(got[5]) and 20 <= len(got[5].split()) < 30
+
+
+def test_language_models_used_in_turn_keep_their_own_words(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, " ".join("".join(rng.choice(list("aeiou" if i % 2 else "bcdfg"), 6)) for _ in range(30)), "xy"[i % 2]) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    swapped = table.withColumn("lang", F.when(F.col("lang") == "x", "y").otherwise("x"))
+    for _ in range(4):
+        for own in (table, swapped):
+            model = recurrent.fit_language_model(spark, own)
+            assert own.where(model.predict("text").lang_pred != F.col("lang")).count() == 0
+            del model
+
+
+def test_models_learn_from_repeated_ids_once_and_ignore_clashing_columns(spark):
+    table = spark.createDataFrame(
+        [(i % 12, f"good text number {i % 12}" if i % 2 else f"### $$ {i % 12}", i % 2, "en") for i in range(600)],
+        "doc_id long, text string, quality int, lang string")
+    for name in ("sample_id", "sample_label", "label", "id"):
+        table = table.withColumn(name, F.lit(1))
+    model = neighbours.fit_neighbour_vote(spark, table, table, "quality")
+    assert len(model.model.value[3]) == 12
+    assert table.where((model.score("text") >= 0.5) != (F.col("quality") == 1)).count() == 0
+    assert recurrent.fit_language_model(spark, table).languages == ["en"]
+
+
+def test_vectors_link_within_their_own_length(spark):
+    rows = [(i, [1.0, 2.0, float(i % 2)]) for i in range(6)] + [(10 + i, [3.0, 1.0]) for i in range(3)]
+    got = near_duplicate_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {
+        **{i: (2, i % 2) for i in range(6)}, **{10 + i: (2, 10) for i in range(3)}}
