@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tessera.functions.distributions import normal_cdf, normal_ppf
 from tessera.functions.numbers import parse_truncated_int
 from tessera.operators.clean import inside_fences, null_profile, sparse_columns
+from tessera.operators.distances import nearest_to
 from tessera.operators.features import frequency_codes, sample_skewness
 from tessera.operators.timeseries import join_keys
 from tessera.operators.stats import keyed_ols, normal_equation_sums, ordered_prefix, pearson_pairs, solve_ols
@@ -642,3 +643,14 @@ def manager_naive_bayes(spark: SparkSession, data_dir: str, seed: int = 42) -> D
         score = 1 / (1 + F.exp(l0 - l1))
     return test.select("id", F.col("is_manager").cast("int").alias("label"), score.alias("score"),
                        (score > 0.5).cast("int").alias("prediction"))
+
+
+def manager_knn(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Vote of the ``k`` nearest training employees by age, experience and salary, each standardised."""
+    train, test = (part.select(F.col("id").alias("vec_id"), vector_to_array("features").alias("v"), "label")
+                   for part in _standardised(spark, data_dir, seed))
+    near = nearest_to(spark, test.drop("label"), train.drop("label"), k)
+    votes = near.join(train.select(F.col("vec_id").alias("near_id"), F.col("label").alias("vote")), "near_id").groupBy("vec_id").agg(
+        F.count_if(F.col("vote") == 1).cast("int").alias("votes_1"), F.count("*").alias("n"))
+    return test.join(votes, "vec_id").select(F.col("vec_id").alias("id"), "label", "votes_1",
+                                             (2 * F.col("votes_1") > F.col("n")).cast("int").alias("prediction"))

@@ -68,3 +68,14 @@ def test_ridge_solves_its_normal_equations(spark, sf001):
     for model, reg in (("linear", 0.0), ("ridge", 1.0)):
         expected = np.linalg.solve(x.T @ x / len(x) + reg * np.eye(3), x.T @ y / len(x))
         np.testing.assert_allclose([fits[model, c] for c in cols], expected, rtol=1e-6)
+
+
+def test_nearest_employees_vote(spark, sf001):
+    train, test = (p.select("id", "features", "label").toPandas() for p in E._standardised(spark, sf001))
+    x, y = (np.stack([f.toArray() for f in p["features"]]) for p in (train, test))
+    got = E.manager_knn(spark, sf001).toPandas().set_index("id")
+    assert len(got) == len(test)
+    for i in range(0, len(test), 25):
+        order = np.lexsort((train["id"], np.sqrt(((x - y[i]) ** 2).sum(axis=1)).round(12)))[:5]
+        votes = int(train["label"].to_numpy()[order].sum())
+        assert tuple(got.loc[test["id"][i], ["votes_1", "prediction"]]) == (votes, int(votes > 2))

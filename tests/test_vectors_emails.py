@@ -14,7 +14,7 @@ def test_radius_pairs_match_brute_force(spark, sf001):
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
     radius = float(np.quantile(d[np.triu_indices(len(x), 1)], 0.01))
     want = {(min(ids[i], ids[j]), max(ids[i], ids[j])) for i, j in zip(*np.where(np.triu(d <= radius, 1)))}
-    got = {(r["vec_a"], r["vec_b"]) for r in V.radius_pairs(v, radius).collect()}
+    got = {(r["vec_a"], r["vec_b"]) for r in V.vector_pairwise_distances(spark, sf001, radius).collect()}
     assert got == want and len(want) > 0
 
 
@@ -29,6 +29,42 @@ def test_refine_example(spark):
     assert centres == [[7.5], [30.0]]
 
 
+def test_kmeans_settles_below_the_first_vectors_start(spark, sf001):
+    got = V.vector_kmeans(spark, sf001, k=6, restarts=3).join(V.vectors(spark, sf001), "vec_id").toPandas()
+    x, own = np.stack(got["v"].to_numpy()), got["cluster"].to_numpy()
+    centres = np.stack([x[own == i].mean(axis=0) for i in range(6)])
+    away = np.sqrt(((x[:, None] - centres) ** 2).sum(-1))
+    assert (away.argmin(axis=1) == own).all()
+    assert np.allclose(away.min(axis=1), got["distance"])
+    start = x[np.argsort(got["vec_id"])[:6]]
+    while True:
+        near = ((x[:, None] - start) ** 2).sum(-1).argmin(axis=1)
+        new = np.stack([x[near == i].mean(axis=0) for i in range(6)])
+        if np.allclose(new, start):
+            break
+        start = new
+    assert (away.min(axis=1) ** 2).sum() <= ((x - start[near]) ** 2).sum() * (1 + 1e-9)
+
+
+def test_hopkins_tells_clusters_from_noise(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    for name, x, low, high in (("even", rng.uniform(0, 1, (1200, 2)), 0.4, 0.65),
+                               ("clustered", rng.normal(0, 0.01, (1200, 2)) + rng.integers(0, 4, (1200, 1)), 0.85, 1.0)):
+        folder = tmp_path / name
+        spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int").write.parquet(
+            str(folder / "embeddings.parquet"))
+        row = V.vector_hopkins(spark, str(folder)).first()
+        assert (row.n, row.m) == (1200, 120) and low < row.h < high
+
+
+def test_algorithms_are_ranked_by_their_written_labels(spark, sf001):
+    got = V.vector_algorithm_comparison(spark, sf001).orderBy("rank").collect()
+    assert {r.algorithm for r in got} == {"kmeans", "dbscan", "gaussian_mixture", "single_linkage"}
+    scores = [r.silhouette for r in got if r.silhouette is not None]
+    assert scores == sorted(scores, reverse=True) and [r["rank"] for r in got] == [1, 2, 3, 4]
+    assert all((r.silhouette is None) == (r.clusters == 1) for r in got)
+
+
 def test_pixel_grid_flattens_back(spark, sf001):
     g = V.pixel_grid(spark, sf001).first()
     e = spark.read.parquet(f"{sf001}/embeddings.parquet").filter(F.col("vec_id") == g["vec_id"]).first()
