@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts in which the rows of a label are ranked first.
+PARTS = 64
+
 
 def sample_per_label(labels: DataFrame, id_col: str, label_col: str, per_label: int) -> DataFrame:
     """Ids (column ``sample_id``) and labels (``sample_label``) of at most ``per_label`` rows per label.
@@ -14,8 +17,12 @@ def sample_per_label(labels: DataFrame, id_col: str, label_col: str, per_label:
     """
     rows = labels.select(F.col(id_col).alias("sample_id"), F.col(label_col).alias("sample_label")).dropna()
     rows = rows.groupBy("sample_id").agg(F.min("sample_label").alias("sample_label"))
-    order = Window.partitionBy("sample_label").orderBy(F.xxhash64("sample_id"), "sample_id")
-    return rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label).drop("n")
+    # The best of each part are ranked again, so no task gets more than so many rows of every part.
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(F.lit(1), "sample_id"), F.lit(PARTS)))
+    for keys in (["sample_label", "part"], ["sample_label"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("sample_id"), "sample_id")
+        rows = rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label)
+    return rows.drop("n", "part")
 
 
 def sampled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, per_label: int) -> DataFrame:

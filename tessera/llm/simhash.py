@@ -8,9 +8,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components
 from tessera.llm.textblocks import LOWER, Block, blocks, ragged_indices, word_bounds
 from tessera.llm.tiles import joined_labels, pair_ranges, tiled
+from tessera.operators.graph import connected_components
 from tessera.sources.tables import saved_table
 
 SEED = 42

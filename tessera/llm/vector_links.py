@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components
 from tessera.llm.textblocks import mix, ragged_indices
 from tessera.llm.tiles import joined_labels, pair_ranges, tiled
+from tessera.operators.graph import connected_components
 from tessera.sources.tables import saved_table
 
 PAIRS_AT_ONCE = 250_000
