@@ -83,6 +83,18 @@ def in_cells(spark: SparkSession, vectors: DataFrame, reach: float | None = None
     return Cells(rows, partners)
 
 
+def _compared(dealt: DataFrame, keys: list[str], compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Groups by ``keys`` and two parts, ``low`` and ``high``; rows of the latter are marked ``second``."""
+
+    def both(key: tuple, rows: pa.Table) -> pa.Table:
+        second, rows = rows["second"].combine_chunks(), rows.drop_columns([*keys, "low", "high", "second"])
+        low, high = (k.as_py() for k in key[-2:])
+        first = rows if low == high else rows.filter(pc.invert(second))
+        return compare(first, first if low == high else rows.filter(second))
+
+    return dealt.groupBy(*keys, "low", "high").applyInArrow(both, schema)
+
+
 def compare_parts(cells: Cells, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Call ``compare`` once for every two parts within reach, and once for each part with itself (the same table twice)."""
     own = F.col("cell") * F.lit(1 << 32) + F.col("part")
@@ -91,14 +103,17 @@ def compare_parts(cells: Cells, compare: Callable[[pa.Table, pa.Table], pa.Table
         "other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1))).select(
         *(c for c in cells.rows.columns if c not in ("cell", "part")),
         F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), (own > other).alias("second"))
+    return _compared(dealt, [], compare, schema)
 
-    def both(key: tuple, rows: pa.Table) -> pa.Table:
-        second, rows = rows["second"].combine_chunks(), rows.drop_columns(["low", "high", "second"])
-        low, high = (k.as_py() for k in key)
-        first = rows if low == high else rows.filter(pc.invert(second))
-        return compare(first, first if low == high else rows.filter(second))
 
-    return dealt.groupBy("low", "high").applyInArrow(both, schema)
+def compare_sharing(rows: DataFrame, key: str, row_id: str, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Call ``compare`` on all rows that share a ``key``, in pairs of parts; a frequent key spreads over many tasks."""
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"), F.count("*").alias("n"))
+    part, other = F.pmod(F.xxhash64(row_id), F.col("parts")).cast("int"), F.col("other_part")
+    dealt = rows.join(sizes.where("n > 1").drop("n"), key).withColumn(
+        "other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        *rows.columns, F.least(part, other).alias("low"), F.greatest(part, other).alias("high"), (part > other).alias("second"))
+    return _compared(dealt, [key], compare, schema)
 
 
 def neighbours_within(cells: Cells, radius: float) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import dates as D
+from tessera.functions.dates import is_holiday
 from tessera.functions.distributions import binomial_pmf_cdf, f_upper_p, poisson_pmf_cdf
 from tessera.operators import forecasting as fc
 from tessera.operators import timeseries as ts
 from tessera.operators.aggregate import pivot_counts, value_counts
-from tessera.sources.tables import output_path, read_table
+from tessera.sources.tables import dataset_tag, output_path, read_table, saved_table
 
 DEPT = "sent_to"
 
@@ -78,6 +79,20 @@ FROM spine s LEFT JOIN c ON s.sent_to IS NOT DISTINCT FROM c.sent_to AND s.day =
 """
 
 
+# Czech public holidays: month and day, and days after Easter Sunday (Good Friday and Easter Monday).
+PUBLIC_HOLIDAYS = [(1, 1), (5, 1), (5, 8), (7, 5), (7, 6), (9, 28), (10, 28), (11, 17), (12, 24), (12, 25), (12, 26)]
+EASTER_HOLIDAYS = [-2, 1]
+
+
+def admission_holiday_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions a day on public holidays, weekends and workdays for each department, and their ratio to workdays."""
+    kind = F.when(is_holiday("day", PUBLIC_HOLIDAYS, EASTER_HOLIDAYS), "holiday").when(F.weekday("day") >= 5, "weekend").otherwise("workday")
+    per = daily_series(_distinct(spark, data_dir)).groupBy(DEPT, kind.alias("day_type")).agg(
+        F.count("*").alias("days"), F.sum("admissions").alias("admissions")).withColumn("mean_per_day", F.col("admissions") / F.col("days"))
+    workday = F.max(F.when(F.col("day_type") == "workday", F.col("mean_per_day"))).over(Window.partitionBy(DEPT))
+    return per.withColumn("vs_workday", F.col("mean_per_day") / F.nullif(workday, F.lit(0.0)))
+
+
 def admission_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly totals per department, each week labelled by the Sunday that closes it."""
     daily = daily_series(_distinct(spark, data_dir))
@@ -498,7 +513,8 @@ def admission_hierarchy_reconcile(spark: SparkSession, data_dir: str, n_test: in
 
     Base forecasts are theta forecasts fitted on all but the last ``n_test``
     months, one ``applyInPandas`` group per series; shares, the total and the
-    bottom-up sums are joins and aggregates in Spark.
+    bottom-up sums are joins and aggregates in Spark.  The mean absolute percentage error of both is written
+    per department and for the total.
     """
     m = _monthly(spark, data_dir).filter(F.col(DEPT).isNotNull())
     total = m.groupBy("month").agg(F.sum("y").cast("bigint").alias("y"))
@@ -517,7 +533,7 @@ def admission_hierarchy_reconcile(spark: SparkSession, data_dir: str, n_test: in
         base = f["forecast"].to_numpy() if len(f) else np.full(len(test), np.nan)
         return pd.DataFrame({DEPT: test[DEPT].to_numpy(), "is_total": test["is_total"].to_numpy(),
                              "month": pd.to_datetime(test["month"]).dt.date.to_numpy(),
-                             "actual": test["y"].to_numpy(dtype="int64"), "base": base})
+                             "actual": test["y"].to_numpy(dtype="int64"), "base": pd.array(base, "Float64")})
 
     base = series.groupBy(DEPT, "is_total").applyInPandas(
         per_series, f"{DEPT} string, is_total boolean, month date, actual bigint, base double")
@@ -527,14 +543,19 @@ def admission_hierarchy_reconcile(spark: SparkSession, data_dir: str, n_test: in
         DEPT, F.month("month").alias("_cm")).agg(F.avg(F.col("y") / F.col("_tot")).alias("share"))
     dept_base = base.filter(~F.col("is_total"))
     tot_base = base.filter(F.col("is_total")).select("month", F.col("base").alias("_tot_base"))
-    bottom = dept_base.groupBy("month").agg(F.sum("base").alias("_bu"))
+    # A sum that lacks a department would look like a fall in admissions.
+    bottom = dept_base.groupBy("month").agg(F.when(F.count("base") == F.count("*"), F.sum("base")).alias("_bu"))
     depts = dept_base.join(tot_base, "month", "left").join(
         shares, (dept_base[DEPT] == shares[DEPT]) & (F.month(dept_base["month"]) == shares["_cm"]), "left"
     ).select(dept_base[DEPT], "is_total", "month", "actual", "base",
              (F.col("_tot_base") * F.col("share")).alias("top_down"), F.col("base").alias("bottom_up"))
     tot = base.filter(F.col("is_total")).join(bottom, "month", "left").select(
         DEPT, "is_total", "month", "actual", "base", F.col("base").alias("top_down"), F.col("_bu").alias("bottom_up"))
-    return depts.unionByName(tot)
+    out = saved_table(spark, depts.unionByName(tot))
+    out.where("actual > 0").groupBy(DEPT, "is_total").agg(*(
+        F.avg(100 * F.abs(F.col("actual") - F.col(f)) / F.col("actual")).alias(f"mape_{f}") for f in ("top_down", "bottom_up"))).write.mode(
+        "overwrite").parquet(output_path(spark, "admission_hierarchy_reconcile", dataset_tag(data_dir), "mape"))
+    return out
 
 
 def admission_sarima_forecast(spark: SparkSession, data_dir: str, n_test: int = 12) -> DataFrame:

@@ -7,6 +7,7 @@ runs in whole-stage code generation; ``(?U)`` makes ``\\w`` and ``\\b`` Unicode-
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import LDA
@@ -27,6 +28,11 @@ ABBREVIATIONS = {"např.": "například", "tzv.": "takzvaný", "tj.": "to je", "
 DIGIT_WORDS = {"1": "jedna", "2": "dva", "3": "tři", "4": "čtyři", "5": "pět"}
 # Default stop words removed before counting terms.
 STOP_WORDS = ["a", "i", "v", "se", "na", "je", "to", "že", "jsem", "bych", "když", "který"]
+# Given names and cities deleted before messages are shared.
+GIVEN_NAMES = ["Alžběta", "Bořek", "Dalimil", "Ema", "Hedvika", "Ivoš", "Jarmila", "Kvido", "Libuše", "Milada", "Norbert", "Otýlie",
+               "Radim", "Slavěna", "Tadeáš", "Vendula", "Zbyněk", "Žofie", "Čestmír", "Řehoř", "Bohdana", "Ctibor", "Drahoslava",
+               "Vratislav"]
+CITIES = ["Praha", "Brno", "Ostrava", "Plzeň"]
 
 EMAIL_RX = r"(?U)[\w.+-]+@[\w-]+(?:\.[\w-]+)+"
 WEB_RX = r"(?iU)(?<!\S)(?:www|http)\S*"
@@ -80,6 +86,24 @@ def email_contact_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("msg_id", mask_contacts(F.col("body")).alias("masked_body"))
 
 
+def _plain(word: str) -> str:
+    return "".join(c for c in unicodedata.normalize("NFD", word) if not unicodedata.combining(c))
+
+
+def email_anonymized_bodies(spark: SparkSession, data_dir: str, names: Sequence[str] = GIVEN_NAMES,
+                            cities: Sequence[str] = CITIES) -> DataFrame:
+    """Masked bodies without the listed names and cities, also if written without accents, and the number of deletions."""
+    people = {form for n in names for w in (n, _plain(n)) for form in (w, w[0].lower() + w[1:])}
+    places = {form for c in cities for form in (c, _plain(c))}
+    body, removed = F.col("masked_body"), F.lit(0)
+    for words in (people, places):
+        if words:
+            whole = r"(?<![\p{L}\p{M}\p{N}_])" + _alt(sorted(words)) + r"(?![\p{L}\p{M}\p{N}_])"
+            removed = removed + F.regexp_count(body, F.lit(whole))
+            body = F.regexp_replace(body, whole, "")
+    return email_contact_masking(spark, data_dir).select("msg_id", body.alias("anonymous_body"), removed.cast("int").alias("removed"))
+
+
 def email_duplicate_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose exact body occurs at least twice, with the first message id and copy count."""
     m = _messages(spark, data_dir).filter(F.col("body").isNotNull() & (F.col("body") != ""))
@@ -126,14 +150,14 @@ def tokens(clean: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     return F.filter(toks, lambda t: ~F.array_contains(stop, t))
 
 
-def _corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     kept, _ = clean_corpus(_messages(spark, data_dir))
     return kept.select("msg_id", "topic", tokens(F.col("clean_text")).alias("tokens"))
 
 
 def email_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences, documents and rank per term of the cleaned corpus."""
-    t = _corpus_tokens(spark, data_dir).select("msg_id", F.explode("tokens").alias("term"))
+    t = corpus_tokens(spark, data_dir).select("msg_id", F.explode("tokens").alias("term"))
     agg = t.groupBy("term").agg(F.count(F.lit(1)).alias("count"), F.count_distinct("msg_id").alias("documents"))
     return agg.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("count"), F.col("term").cast("binary")))
                           .cast("int"))
@@ -162,7 +186,7 @@ def bag_of_words(toks: DataFrame, n_min: int = 1, n_max: int = 3) -> DataFrame:
 
 def email_bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of word n-grams (1 to 3) per message."""
-    return bag_of_words(_corpus_tokens(spark, data_dir))
+    return bag_of_words(corpus_tokens(spark, data_dir))
 
 
 def topic_keywords(toks: DataFrame, topic: str = "topic", n: int = 15) -> DataFrame:
@@ -180,13 +204,13 @@ def topic_keywords(toks: DataFrame, topic: str = "topic", n: int = 15) -> DataFr
 
 def email_topic_keywords(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
     """Top class-TF-IDF keywords of each labelled topic."""
-    return topic_keywords(_corpus_tokens(spark, data_dir), "topic", n)
+    return topic_keywords(corpus_tokens(spark, data_dir), "topic", n)
 
 
 def email_merge_topics(spark: SparkSession, data_dir: str,
                        groups: Sequence[Sequence[str]] = (("complaint", "billing"),)) -> DataFrame:
     """Merge listed topics under their first label, then recompute keywords and sizes."""
-    toks = _corpus_tokens(spark, data_dir)
+    toks = corpus_tokens(spark, data_dir)
     label = F.col("topic")
     for g in groups:
         label = F.when(F.col("topic").isin(list(g)), F.lit(g[0])).otherwise(label)
@@ -198,7 +222,7 @@ def email_merge_topics(spark: SparkSession, data_dir: str,
 
 def email_pair_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean over keyword pairs of ``P(a,b) - P(a)P(b)`` by document presence, per topic (top 10 words)."""
-    toks = _corpus_tokens(spark, data_dir)
+    toks = corpus_tokens(spark, data_dir)
     words = topic_keywords(toks, "topic", 10).select("topic", "term")
     n_docs = toks.agg(F.count(F.lit(1))).scalar()
     present = toks.select("msg_id", F.explode(F.array_distinct("tokens")).alias("term")).join(
@@ -227,7 +251,7 @@ def email_pair_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def email_lda_topics(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
     """LDA topic mixture and dominant topic per message; top terms and the model are written."""
-    toks = _corpus_tokens(spark, data_dir).select("msg_id", bow_tokens(F.col("tokens")).alias("t")).filter(
+    toks = corpus_tokens(spark, data_dir).select("msg_id", bow_tokens(F.col("tokens")).alias("t")).filter(
         F.size("t") > 0)
     # The vocabulary holds every term: its default size would drop rare ones.
     cv = CountVectorizer(inputCol="t", outputCol="features", vocabSize=2**31 - 1).fit(toks)

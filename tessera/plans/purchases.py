@@ -162,6 +162,26 @@ def purchase_negative_samples(spark: SparkSession, data_dir: str, n: int = 3, se
     return R.negative_samples(pos, p.select("item_id"), "user_id", "item_id", n, seed)
 
 
+def purchase_training_set(spark: SparkSession, data_dir: str, n: int = 3, seed: int = 42) -> DataFrame:
+    """Bought and sampled unbought pairs of users and items with the features of both, looked up by key.
+
+    Each user's last line is left out.  The feature tables, one row per user and per item, are written.
+    """
+    p = _purchases(spark, data_dir)
+    tables = {"user": p.groupBy("user_id").agg(F.min("user_feature_bin").alias("user_feature_bin")),
+              "item": p.groupBy("item_id").agg(*(F.max(f).alias(f) for f in FLAGS))}
+    for name, features in tables.items():
+        path = output_path(spark, "purchase_training_set", dataset_tag(data_dir), f"{name}_features")
+        features.write.mode("overwrite").parquet(path)
+        tables[name] = spark.read.parquet(path)
+    bought = leave_last_out(p)[0].select("user_id", "item_id").distinct()
+    owned = p.select("user_id", "item_id").distinct()
+    pairs = bought.withColumn("label", F.lit(1)).unionByName(
+        R.negative_samples(bought, p.select("item_id"), "user_id", "item_id", n, seed, owned=owned))
+    return pairs.join(tables["user"], "user_id", "left").join(tables["item"], "item_id", "left").select(
+        "user_id", "item_id", "label", "user_feature_bin", *FLAGS)
+
+
 def _indexed(p: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     users = R.dense_index(p, "user_id", "_u")
     items = R.dense_index(p, "item_id", "_i")
@@ -216,7 +236,7 @@ def purchase_hybrid_recommend(spark: SparkSession, data_dir: str, dim: int = 10,
     Half of the known pairs fit ALS factors.  The other half and sampled negatives fit a
     logistic regression on their dot product, the item's popularity, and how much the
     user's age band favours the item's flags; so the factors are weighed by what they
-    tell about pairs they have not seen.  The last purchase of each user is learned from nowhere.
+    tell about pairs they have not seen.  Factors of all known pairs then rank the items.  The last purchase of each user is learned from nowhere.
     The score is again a dot product of a user's and an item's vector, and the model on
     the driver doesn't grow with users or items.
     """
@@ -226,8 +246,6 @@ def purchase_hybrid_recommend(spark: SparkSession, data_dir: str, dim: int = 10,
     pairs = saved_table(spark, train.groupBy("user_id", "item_id").agg(F.sum("count").cast("double").alias("x")))
     for_factors = F.pmod(F.xxhash64(F.lit(seed), "user_id", "item_id"), F.lit(2)) == 0
     user_ids, item_ids = R.dense_index(p, "user_id", "_u"), R.dense_index(p, "item_id", "_i")
-    als = fit_als(pairs.where(for_factors).join(user_ids, "user_id").join(item_ids, "item_id"), rank=dim, iters=15,
-                  reg=1.0, alpha=0.1, seed=seed)
 
     flags = F.array(*(F.col(f).cast("double") for f in FLAGS))
     lines = train.join(p.groupBy("user_id").agg(F.min("user_feature_bin").alias("band")), "user_id")
@@ -236,18 +254,22 @@ def purchase_hybrid_recommend(spark: SparkSession, data_dir: str, dim: int = 10,
     bands = lines.groupBy("band").agg(F.array(*means).alias("rates")).select(
         "band", F.zip_with("rates", overall, lambda x, y: x - y).alias("taste"))
     no_factors, no_taste = F.array_repeat(F.lit(0.0), dim), F.array_repeat(F.lit(0.0), len(FLAGS))
-    users = (p.groupBy("user_id").agg(F.min("user_feature_bin").alias("band")).join(bands, "band", "left")
-             .join(user_ids, "user_id").join(als.userFactors, F.col("id") == F.col("_u"), "left")
-             .select("user_id", F.coalesce(F.col("features").cast("array<double>"), no_factors).alias("uf"),
-                     F.coalesce("taste", no_taste).alias("taste")))
     popular = train.groupBy("item_id").agg(F.count("*").alias("lines"))
-    items = (item_attributes(p).join(popular, "item_id", "left").join(item_ids, "item_id")
-             .join(als.itemFactors, F.col("id") == F.col("_i"), "left")
-             .select("item_id", F.coalesce(F.col("features").cast("array<double>"), no_factors).alias("if"),
-                     F.transform(flags, lambda x: F.coalesce(x, F.lit(0.0))).alias("flags"),
-                     F.log(F.coalesce("lines", F.lit(0)) + 0.5).alias("popularity")))
-    users, items = saved_table(spark, users), saved_table(spark, items)
 
+    def factors(known: DataFrame) -> tuple[DataFrame, DataFrame]:
+        als = fit_als(known.join(user_ids, "user_id").join(item_ids, "item_id"), rank=dim, iters=15, reg=1.0, alpha=0.1, seed=seed)
+        users = (p.groupBy("user_id").agg(F.min("user_feature_bin").alias("band")).join(bands, "band", "left")
+                 .join(user_ids, "user_id").join(als.userFactors, F.col("id") == F.col("_u"), "left")
+                 .select("user_id", F.coalesce(F.col("features").cast("array<double>"), no_factors).alias("uf"),
+                         F.coalesce("taste", no_taste).alias("taste")))
+        items = (item_attributes(p).join(popular, "item_id", "left").join(item_ids, "item_id")
+                 .join(als.itemFactors, F.col("id") == F.col("_i"), "left")
+                 .select("item_id", F.coalesce(F.col("features").cast("array<double>"), no_factors).alias("if"),
+                         F.transform(flags, lambda x: F.coalesce(x, F.lit(0.0))).alias("flags"),
+                         F.log(F.coalesce("lines", F.lit(0)) + 0.5).alias("popularity")))
+        return saved_table(spark, users), saved_table(spark, items)
+
+    users, items = factors(pairs.where(for_factors))
     positive = pairs.where(~for_factors).select("user_id", "item_id", F.lit(1).alias("label"))
     negative = R.negative_samples(positive, p.select("item_id"), "user_id", "item_id", 3, seed,
                                   owned=p.select("user_id", "item_id").distinct())
@@ -256,6 +278,7 @@ def purchase_hybrid_recommend(spark: SparkSession, data_dir: str, dim: int = 10,
     model = LogisticRegression(regParam=1e-3).fit(rows)
     latent, taste, popularity = model.coefficients.toArray().tolist()
     own = model.intercept + popularity * F.col("popularity")
+    users, items = factors(pairs)
     top = R.dot_top_k(
         users.select("user_id", F.concat(F.transform("uf", lambda x: x * latent), F.transform("taste", lambda x: x * taste),
                                          F.array(F.lit(1.0))).alias("v")),

@@ -6,7 +6,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tessera.sources.tables import saved_table
+
+
+#: Timestamps in files keep all digits.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def read_csv(
@@ -39,6 +45,20 @@ def read_csv(
     return reader.csv(path)
 
 
+def read_csv_records(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """Header CSV with one record a line: typed intact records, and damaged ones as their text (column ``record``).
+
+    A record is damaged if it has too few or too many fields, or one that its type can't hold.
+    """
+    corrupt = "_record"
+    rows = (spark.read.option("header", True).option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("columnNameOfCorruptRecord", corrupt).schema(StructType([*schema.fields, StructField(corrupt, StringType())])).csv(path))
+    # Spark doesn't parse the fields of a file that is asked for its damaged records only.
+    rows = saved_table(spark, rows)
+    return rows.where(F.col(corrupt).isNull()).drop(corrupt), rows.where(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("record"))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Header CSV; fields with commas, quotes or newlines are quoted, quotes doubled."""
     (
@@ -47,6 +67,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("escapeQuotes", True)
+        .option("timestampFormat", MICROSECONDS + "XXX")
+        .option("timestampNTZFormat", MICROSECONDS)
         .csv(path)
     )
 

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.distributions import binomial_pmf_cdf, poisson_pmf_cdf
-from tessera.functions.dates import week_ending_sunday
+from tessera.functions.dates import easter_sunday, week_ending_sunday
 from tessera.operators import forecasting
 from tessera.plans import admissions as A
+from tessera.sources.tables import dataset_tag, output_path
 from tests.oracle import assert_same
 
 SQL_CASES = [
@@ -96,3 +97,34 @@ def test_unit_root_lags_and_constant_series():
     assert forecasting.adf_test(noise, 0)["used_lag"] == 0
     assert set(forecasting.adf_test(np.ones(60)).values()) == {None}
     assert set(forecasting.adf_test(noise[:10], 9).values()) == {None}
+
+
+def test_easter_dates(spark):
+    # Published dates of Western Easter, with the latest and some that need the calendar's corrections.
+    dates = {1943: "04-25", 1954: "04-18", 1981: "04-19", 2000: "04-23", 2019: "04-21", 2020: "04-12", 2021: "04-04", 2022: "04-17",
+             2023: "04-09", 2024: "03-31", 2038: "04-25", 2049: "04-18", 2076: "04-19"}
+    got = spark.createDataFrame([(y,) for y in dates], "y int").select("y", easter_sunday("y").cast("string").alias("d")).collect()
+    assert {r.y: r.d[5:] for r in got} == dates
+
+
+def test_day_types_cover_the_span(spark, sf001):
+    load = A.admission_holiday_load(spark, sf001).toPandas().fillna({"sent_to": "none"})
+    daily = A.admission_daily_counts(spark, sf001).toPandas().fillna({"sent_to": "none"})
+    for column, whole in (("days", daily.groupby("sent_to").size()), ("admissions", daily.groupby("sent_to").admissions.sum())):
+        assert load.groupby("sent_to")[column].sum().to_dict() == whole.to_dict()
+    years = daily.day.astype(str).str[:4].nunique()
+    assert load[load.day_type == "holiday"].days.max() == 13 * years
+    workday = load[load.day_type == "workday"]
+    assert ((workday.vs_workday == 1) | (workday.admissions == 0)).all()
+
+
+def test_reconciled_forecasts_and_their_errors(spark, sf001):
+    got = A.admission_hierarchy_reconcile(spark, sf001).toPandas()
+    total, parts = got[got.is_total].set_index("month"), got[~got.is_total]
+    whole = parts.groupby("month").base.apply(lambda b: b.sum(skipna=False))
+    assert np.allclose(total.bottom_up.astype(float), whole.loc[total.index].astype(float), equal_nan=True)
+    assert (total.top_down == total.base).all() and len(total) == 12
+    mape = spark.read.parquet(output_path(spark, "admission_hierarchy_reconcile", dataset_tag(sf001), "mape")).toPandas()
+    own = mape[mape.is_total].iloc[0]
+    assert np.isclose(own.mape_top_down, (100 * (total.actual - total.top_down).abs() / total.actual).mean())
+    assert len(mape) == parts.sent_to.nunique() + 1

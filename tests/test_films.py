@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import films as FM
+from tessera.plans.films import import_film_csv
 from tessera.sources.payloads import DETAILS_SCHEMA, is_valid, last_wins_map, parse_json
 from tests.oracle import assert_same
 
@@ -46,3 +47,15 @@ def test_dashboard_facets_and_filters(spark, sf001):
     out = FM.film_dashboard_view(spark, sf001)
     assert out.filter(F.col("release_date") <= F.lit("2024-05-31").cast("date")).count() == 0
     assert out.dropna().count() == out.count()
+
+
+def test_damaged_csv_records_are_set_aside(spark, tmp_path):
+    """Records of an invented film, one cut short and one with a number that is none."""
+    head = "response_id,film_id,fetched_at,budget,revenue,runtime,genres_json,cast_json,crew_json"
+    whole = '1,7,2024-01-05T03:00:04.555780,,5,90,"[""Drama, dark"",""Krimi""]",[],"{""Director"":"" Řehoř ""}"'
+    cut, wrong = "2,7,2024-01-05T03:00:04.555780", '3,7,2024-01-05T03:00:04.555780,much,5,90,[],[],{}'
+    (tmp_path / "a.csv").write_text("\n".join([head, whole, cut, wrong]) + "\n", encoding="utf-8")
+    row, = import_film_csv(spark, str(tmp_path / "a.csv"), str(tmp_path / "damaged")).collect()
+    assert (row.response_id, row.budget, row.revenue, row.runtime, row.fetched_at.microsecond) == (1, None, 5, 90, 555780)
+    assert (row.genres, row.cast_names) == (["Drama, dark", "Krimi"], []) and row.crew == {"Director": " Řehoř "}
+    assert {r.record for r in spark.read.parquet(str(tmp_path / "damaged")).collect()} == {cut, wrong}

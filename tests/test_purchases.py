@@ -78,11 +78,26 @@ def test_dot_top_k_over_several_blocks(spark, monkeypatch):
     assert dot_top_k(tables[0], tables[1].limit(0), "u", "i", "v", 4).count() == 0
 
 
-def test_hybrid_finds_held_out_items_about_as_often_as_popular_ones(spark, sf001):
+def test_hybrid_finds_held_out_items_as_often_as_popular_ones(spark, sf001):
     top = P.purchase_hybrid_recommend(spark, sf001).collect()
     train, held = P.leave_last_out(spark.read.parquet(f"{sf001}/purchases.parquet"))
     popular = {r[0] for r in train.groupBy("item_id").count().orderBy(F.desc("count"), "item_id").limit(3).collect()}
     wanted = {(r["user_id"], r["item_id"]) for r in held.collect()}
     assert all(0 <= r["score"] <= 1 for r in top)
     hits = len(wanted & {(r["user_id"], r["item_id"]) for r in top})
-    assert hits >= 0.95 * sum(i in popular for _, i in wanted)
+    assert hits >= sum(i in popular for _, i in wanted)
+
+
+def test_training_set_keeps_rows_and_features(spark, sf001):
+    got = P.purchase_training_set(spark, sf001)
+    lines = spark.read.parquet(f"{sf001}/purchases.parquet")
+    train, _ = P.leave_last_out(lines)
+    bought = {tuple(r) for r in train.select("user_id", "item_id").distinct().collect()}
+    owned = {tuple(r) for r in lines.select("user_id", "item_id").distinct().collect()}
+    rows = got.collect()
+    positive = [(r.user_id, r.item_id) for r in rows if r.label == 1]
+    negative = [(r.user_id, r.item_id) for r in rows if r.label == 0]
+    assert len(positive) == len(set(positive)) and set(positive) == bought
+    assert negative and not set(negative) & owned
+    flags = {r.item_id: (r.v, r.f) for r in lines.groupBy("item_id").agg(F.max("is_vegan").alias("v"), F.max("is_fresh").alias("f")).collect()}
+    assert all((r.is_vegan, r.is_fresh) == flags[r.item_id] and r.user_feature_bin is not None for r in rows)

@@ -84,7 +84,7 @@ def test_masking_examples(spark):
 
 
 def test_bag_of_words_unigrams_sum_to_tokens(spark, sf001):
-    toks = EM._corpus_tokens(spark, sf001)
+    toks = EM.corpus_tokens(spark, sf001)
     bow = EM.bag_of_words(toks)
     uni = bow.filter(F.col("n") == 1).groupBy("msg_id").agg(F.sum("count").alias("s"))
     n = toks.select("msg_id", F.size(EM.bow_tokens(F.col("tokens"))).alias("k"))
