@@ -62,7 +62,7 @@ def in_cells(spark: SparkSession, vectors: DataFrame, reach: float | None = None
     n = vectors.count()
     wanted = min(CELLS, max(1, math.ceil(n / PART_ROWS))) if reach is None else min(CELLS, max(1, math.isqrt(n)))
     chosen = [r["v"] for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).select("v").collect()]
-    pivots = np.array(chosen, np.float64).reshape(len(chosen), -1)
+    pivots = np.array(chosen, np.float64) if chosen else np.zeros((0, 1))
 
     def nearest(v: pa.Array) -> pa.Array:
         found = distances(matrix(pa.chunked_array([v])), pivots)

@@ -104,3 +104,10 @@ def test_nearest(spark, cloud):
     for i in np.flatnonzero(ids % 5 == 0):
         others = sorted((apart[i, j].round(9), ids[j]) for j in range(len(ids)) if j != i)[:4]
         assert np.allclose([apart[i, np.flatnonzero(ids == j)[0]] for j in got[ids[i]]], [d for d, _ in others])
+
+
+def test_no_vectors_give_no_rows(spark):
+    none = spark.createDataFrame([], "vec_id long, v array<double>, label int")
+    for found in (D.neighbours_within(D.in_cells(spark, none.drop("label"), 1.0), 1.0), D.density_clusters(spark, none, 1.0, 3),
+                  D.single_linkage(spark, none, 3), D.silhouettes(spark, none), D.nearest_to(spark, none, none, 2)):
+        assert found.count() == 0
