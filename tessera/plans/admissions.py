@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import dates as D
@@ -230,16 +230,23 @@ FROM a GROUP BY sent_to
 """
 
 
-def admission_age_bands(spark: SparkSession, data_dir: str,
-                        edges: tuple[float, ...] = (0, 18, 40, 65, 120),
-                        labels: tuple[str, ...] = ("child", "young", "middle", "senior")) -> DataFrame:
-    """Admissions and distinct patients per right-closed age band ``(edge_i, edge_i+1]``."""
-    adm = _distinct(spark, data_dir)
+AGE_EDGES = (0, 18, 40, 65, 120)
+AGE_LABELS = ("child", "young", "middle", "senior")
+
+
+def age_band(edges: tuple[float, ...] = AGE_EDGES, labels: tuple[str, ...] = AGE_LABELS) -> Column:
+    """Right-closed band of a patient's age at admission; null outside the edges."""
     age = F.year("admitted_at") - D.two_digit_birth_year("birth_year")
     band = F.lit(None).cast("string")
     for lo, hi, lab in reversed(list(zip(edges[:-1], edges[1:], labels))):
         band = F.when((age > lo) & (age <= hi), F.lit(lab)).otherwise(band)
-    return adm.groupBy(band.alias("band")).agg(
+    return band
+
+
+def admission_age_bands(spark: SparkSession, data_dir: str,
+                        edges: tuple[float, ...] = AGE_EDGES, labels: tuple[str, ...] = AGE_LABELS) -> DataFrame:
+    """Admissions and distinct patients per right-closed age band ``(edge_i, edge_i+1]``."""
+    return _distinct(spark, data_dir).groupBy(age_band(edges, labels).alias("band")).agg(
         F.count(F.lit(1)).alias("admissions"), F.count_distinct("patient_id").alias("patients"))
 
 
@@ -254,6 +261,60 @@ FROM g GROUP BY 1
 """
 
 
+def admission_mix_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of the weekly admissions of every two kinds: reasons, departments, types, ages, seasons, shifts.
+
+    Admissions are counted per kind and week first, so pairs are formed of kinds and not of admissions.
+    """
+    def plain(column: str) -> Column:
+        return F.lower(F.regexp_replace(column, r"^\s+|\s+$", ""))
+
+    kinds = {"reason": plain("reason"), "admission_type": plain("admission_type"), "sent_to": F.col(DEPT), "age_band": age_band(),
+             "season": D.season("admitted_at"), "shift": D.shift("admitted_at")}
+    admissions = _distinct(spark, data_dir).where(F.col("admitted_at").isNotNull())
+    counts = admissions.select(D.week_ending_sunday(F.to_date("admitted_at")).alias("week"), F.explode(F.array(*(
+        F.struct(F.lit(name).alias("attribute"), value.alias("value")) for name, value in kinds.items()))).alias("kind"))
+    counts = saved_table(spark, counts.where(F.col("kind.value").isNotNull()).groupBy("kind", "week").agg(F.count("*").alias("n")))
+    first, last = (admissions.agg(f("admitted_at").cast("date").alias("day")).select(D.week_ending_sunday("day")).scalar()
+                   for f in (F.min, F.max))
+    grid = counts.select("kind").distinct().select("kind", F.explode(F.sequence(first, last, F.expr("interval 7 days"))).alias("week"))
+    weekly = saved_table(spark, grid.join(counts, ["kind", "week"], "left").select("kind", "week", F.coalesce("n", F.lit(0)).alias("n")))
+    a, b = (weekly.select("week", F.col("kind").alias(x), F.col("n").cast("double").alias(f"n_{x}")) for x in "ab")
+    varies = (F.min("n_a") < F.max("n_a")) & (F.min("n_b") < F.max("n_b"))
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("n_a", "n_b")))
+    return a.join(b, "week").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(
+        F.count("*").alias("weeks"), F.when(varies, r).alias("r")).select(
+        F.col("a.attribute").alias("attribute_a"), F.col("a.value").alias("value_a"),
+        F.col("b.attribute").alias("attribute_b"), F.col("b.value").alias("value_b"), "weeks", "r")
+
+
+ADMISSION_MIX_CORRELATION_SQL = r"""
+WITH adm AS (SELECT DISTINCT * FROM admissions),
+f AS (
+  SELECT CAST(admitted_at AS DATE) AS day, lower(regexp_replace(reason, '^\s+|\s+$', '', 'g')) AS reason,
+    lower(regexp_replace(admission_type, '^\s+|\s+$', '', 'g')) AS admission_type, sent_to, month(admitted_at) AS m,
+    admitted_at - date_trunc('day', admitted_at) AS clock,
+    year(admitted_at) - CASE WHEN birth_year >= 10 THEN 1900 + birth_year ELSE 2000 + birth_year END AS age FROM adm),
+k AS (
+  SELECT CAST(day + CAST((7 - isodow(day)) % 7 AS INTEGER) AS DATE) AS week, unnest([
+    {'attribute': 'reason', 'value': reason}, {'attribute': 'admission_type', 'value': admission_type},
+    {'attribute': 'sent_to', 'value': sent_to},
+    {'attribute': 'age_band', 'value': CASE WHEN age > 0 AND age <= 18 THEN 'child' WHEN age > 18 AND age <= 40 THEN 'young'
+        WHEN age > 40 AND age <= 65 THEN 'middle' WHEN age > 65 AND age <= 120 THEN 'senior' END},
+    {'attribute': 'season', 'value': CASE WHEN m IN (12, 1, 2) THEN 'winter' WHEN m IN (3, 4, 5) THEN 'spring'
+        WHEN m IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END},
+    {'attribute': 'shift', 'value': CASE WHEN clock > INTERVAL 6 HOUR AND clock < INTERVAL 18 HOUR THEN 'morning' ELSE 'night' END}
+  ]) AS kind FROM f),
+c AS (SELECT kind.attribute AS attribute, kind.value AS value, week, count(*) AS n FROM k WHERE kind.value IS NOT NULL GROUP BY ALL),
+w AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week FROM k),
+g AS (SELECT attribute, value, w.week, coalesce(n, 0) AS n FROM (SELECT DISTINCT attribute, value FROM c) CROSS JOIN w
+      LEFT JOIN c USING (attribute, value, week))
+SELECT a.attribute AS attribute_a, a.value AS value_a, b.attribute AS attribute_b, b.value AS value_b, count(*) AS weeks,
+       CASE WHEN min(a.n) < max(a.n) AND min(b.n) < max(b.n) THEN corr(a.n, b.n) END AS r
+FROM g a JOIN g b ON a.week = b.week AND (a.attribute, a.value) < (b.attribute, b.value) GROUP BY 1, 2, 3, 4
+"""
+
+
 def admission_bayes_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prior P(department), likelihood P(type | department), evidence P(type) and posterior."""
     adm = _distinct(spark, data_dir).filter(F.col(DEPT).isNotNull()).select(

@@ -7,6 +7,7 @@ indicators per market, ending before the panel does).
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import monday_week_number
 from tessera.functions.distributions import normal_ppf
 from tessera.operators.clean import latest_per_key
-from tessera.operators.stats import keyed_ols
-from tessera.sources.tables import output_path, read_table
+from tessera.operators.stats import keyed_ols, normal_equation_sums
+from tessera.sources.tables import dataset_tag, output_path, read_table, saved_table
 
 CHANNELS = ["tv", "radio", "press", "banners", "online"]
 CONTROLS = ["competitor_spend", "economy_index", "brand_knowledge", "weather_index", "precipitation_index",
@@ -175,21 +176,31 @@ WHERE d IS NULL OR year_week <> year(d) * 100 + CAST(strftime(d, '%W') AS INTEGE
 """
 
 
+def _mix_terms(spend: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> np.ndarray:
+    """Saturated adstock per candidate, week and channel for rows of ``alphas`` and ``betas``."""
+    ad = np.zeros(alphas.shape)
+    sat = np.zeros((len(alphas), len(spend), spend.shape[1]))
+    for t in range(len(spend)):
+        ad = spend[t][None, :] + betas * ad
+        sat[:, t, :] = np.power(ad, alphas)
+    return sat
+
+
+def _mix_arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sales, spend and controls of one market in the order of its weeks; missing spend and controls count as 0."""
+    return (pdf["sales"].to_numpy(float), np.nan_to_num(pdf[[f"spend_{c}" for c in CHANNELS]].to_numpy(float)),
+            np.nan_to_num(pdf[CONTROLS].to_numpy(float)))
+
+
 def _mix_search_geo(pdf: pd.DataFrame, budget: int, seed: int) -> pd.DataFrame:
     pdf = pdf.sort_values("week")
     geo = pdf["geo"].iloc[0]
-    y = pdf["sales"].to_numpy(float)
-    spend = np.nan_to_num(pdf[[f"spend_{c}" for c in CHANNELS]].to_numpy(float))
-    ctrl = np.nan_to_num(pdf[CONTROLS].to_numpy(float))
+    y, spend, ctrl = _mix_arrays(pdf)
     rng = np.random.default_rng([seed, zlib.crc32(str(geo).encode())])
     alphas = rng.uniform(0, 1, size=(budget, len(CHANNELS)))
     betas = rng.uniform(0, 1, size=(budget, len(CHANNELS)))
     alphas[0], betas[0] = 1.0, 0.0
-    ad = np.zeros((budget, len(CHANNELS)))
-    sat = np.zeros((budget, len(y), len(CHANNELS)))
-    for t in range(len(y)):
-        ad = spend[t][None, :] + betas * ad
-        sat[:, t, :] = np.power(ad, alphas)
+    sat = _mix_terms(spend, alphas, betas)
     X = np.concatenate([np.ones((budget, len(y), 1)), sat, np.broadcast_to(ctrl, (budget,) + ctrl.shape)], axis=2)
     nz = y != 0
     rows = []
@@ -201,6 +212,11 @@ def _mix_search_geo(pdf: pd.DataFrame, budget: int, seed: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["geo", "candidate", "alphas", "betas", "coefs", "mape"])
 
 
+def _mix_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel(spark, data_dir).filter(F.col("sales").isNotNull()).select(
+        "geo", "week", "sales", *[f"spend_{c}" for c in CHANNELS], *CONTROLS)
+
+
 def media_mix_search(spark: SparkSession, data_dir: str, budget: int = 2500, seed: int = 42) -> DataFrame:
     """Seeded random search of carry-over and saturation per market by in-sample MAPE, then the refit.
 
@@ -209,8 +225,7 @@ def media_mix_search(spark: SparkSession, data_dir: str, budget: int = 2500, see
     and each is fitted by least squares.  All candidates are written; the best
     one per market is returned per channel.  Candidate 0 is alpha 1, beta 0.
     """
-    p = panel(spark, data_dir).filter(F.col("sales").isNotNull()).select(
-        "geo", "week", "sales", *[f"spend_{c}" for c in CHANNELS], *CONTROLS)
+    p = _mix_panel(spark, data_dir)
     cands = p.groupBy("geo").applyInPandas(
         lambda pdf: _mix_search_geo(pdf, budget, seed),
         "geo string, candidate int, alphas array<double>, betas array<double>, coefs array<double>, mape double")
@@ -225,3 +240,104 @@ def media_mix_search(spark: SparkSession, data_dir: str, budget: int = 2500, see
     return best.select("geo", F.col("b.mape").alias("mape"), F.explode(z).alias("z")).select(
         "geo", F.col("z.channel").alias("channel"), F.col("z.alpha").alias("alpha"), F.col("z.beta").alias("beta"),
         F.col("z.coef").alias("coef"), "mape")
+
+
+def _contributions(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("week")
+    y, spend, ctrl = _mix_arrays(pdf)
+    alphas, betas, coefs = (np.array(pdf[c].iloc[0], float) for c in ("alphas", "betas", "coefs"))
+    sat = _mix_terms(spend, alphas[None], betas[None])[0]
+    design = np.column_stack([np.ones(len(y)), sat, ctrl])
+    fitted = design @ np.linalg.lstsq(design, y, rcond=None)[0]
+    parts = sat * coefs
+    parts = np.column_stack([parts, fitted - parts.sum(axis=1)])
+    names = [*CHANNELS, "baseline"]
+    return pd.DataFrame({
+        "geo": pdf["geo"].iloc[0], "week": np.repeat(pdf["week"].to_numpy(), len(names)), "component": names * len(y),
+        "contribution": parts.ravel(), "fitted": np.repeat(fitted, len(names)),
+        "spend": np.column_stack([spend, np.full(len(y), np.nan)]).ravel()})
+
+
+def media_sales_contributions(spark: SparkSession, data_dir: str, budget: int = 2500, seed: int = 42) -> DataFrame:
+    """Weekly sales per market, split into what each channel brought under the fitted mix and a baseline.
+
+    A group is one market's weeks.  Totals per market and component are written with the return on spend.
+    """
+    best = media_mix_search(spark, data_dir, budget, seed).groupBy("geo").agg(F.map_from_entries(F.collect_list(F.struct(
+        "channel", F.struct("alpha", "beta", "coef")))).alias("fit")).select("geo", *(
+            F.array(*(F.col("fit")[c][field] for c in CHANNELS)).alias(f"{field}s") for field in ("alpha", "beta", "coef")))
+    parts = saved_table(spark, _mix_panel(spark, data_dir).join(best, "geo").groupBy("geo").applyInPandas(
+        _contributions, "geo string, week date, component string, contribution double, fitted double, spend double"))
+    totals = parts.groupBy("geo", "component").agg(
+        F.sum("contribution").alias("contribution"), F.sum(F.nanvl("spend", F.lit(None))).alias("spend"))
+    totals.withColumn("return_on_spend", F.try_divide("contribution", "spend")).write.mode("overwrite").parquet(
+        output_path(spark, "media_sales_contributions", dataset_tag(data_dir), "totals"))
+    return parts.select("geo", "week", "component", "contribution", F.try_divide("contribution", "fitted").alias("share"))
+
+
+def channel_returns(p: DataFrame, beta: float = 0.5, alpha: float = 0.5, replicates: int = 200, seed: int = 42,
+                    level: float = 0.9) -> DataFrame:
+    """Incremental sales, return, marginal return and cost per incremental sale of each channel over all markets.
+
+    Sales per head are regressed on spend per head after carry-over ``beta`` and saturation ``alpha``, controls and
+    a level for each market.  Intervals come from drawing quarters of markets again: their sums are computed once,
+    and every replicate only weighs these sums with Poisson counts hashed from the seed, market and quarter.
+    The marginal return is that of the next unit of spend when all weeks grow in proportion.
+    """
+    heads = p.select("geo", "week", "population", (F.col("sales") / F.col("population")).alias("y"), *CONTROLS,
+                     *((F.col(f"spend_{c}") / F.col("population")).alias(f"spend_{c}") for c in CHANNELS))
+    carried = adstock_long(heads, beta, alpha).groupBy("geo", "week").agg(
+        *(F.max(F.when(F.col("channel") == c, F.col("saturated"))).alias(c) for c in CHANNELS))
+    terms = [*CHANNELS, *CONTROLS]
+    rows = heads.where(F.col("y").isNotNull()).drop(*(f"spend_{c}" for c in CHANNELS)).join(carried, ["geo", "week"])
+    # Subtracting each market's means leaves the slopes that a level for each market would give.
+    means = rows.groupBy("geo").agg(*(F.avg(c).alias(f"mean_{c}") for c in ["y", *terms]))
+    centred = rows.join(means, "geo").select("geo", F.floor(F.unix_date("week") / 91).alias("quarter"), *(
+        (F.col(c) - F.col(f"mean_{c}")).alias(c) for c in ["y", *terms]))
+    sums = saved_table(p.sparkSession, normal_equation_sums(centred, "y", terms, ["geo", "quarter"], intercept=False))
+
+    # Counts of a Poisson variable with mean 1: a uniform hash against its cumulative probabilities.
+    uniform = F.pmod(F.xxhash64(F.lit(seed), "replicate", "geo", "quarter"), F.lit(2**40)) / float(2**40)
+    steps = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(10)]).tolist()
+    drawn = sum(((uniform >= s).cast("int") for s in steps), F.lit(0))
+    weight = F.when(F.col("replicate") == 0, 1).otherwise(drawn)
+    weighed = sums.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates)))).withColumn("w", weight)
+    size = len(terms)
+    systems = weighed.where("w > 0").groupBy("replicate").agg(
+        F.array(*(F.sum(F.col("w") * F.col("xtx")[i]) for i in range(size * size))).alias("xtx"),
+        F.array(*(F.sum(F.col("w") * F.col("xty")[i]) for i in range(size))).alias("xty"))
+
+    def solve(batches):
+        for pdf in batches:
+            slopes = []
+            for xtx, xty in zip(pdf["xtx"], pdf["xty"], strict=True):
+                scale = np.sqrt(np.diag(np.reshape(xtx, (size, size))))
+                scale[scale == 0] = 1
+                slopes.append((np.linalg.pinv(np.reshape(xtx, (size, size)) / np.outer(scale, scale), rcond=1e-10, hermitian=True)
+                               @ (xty / scale) / scale)[:len(CHANNELS)])
+            yield pd.DataFrame({"replicate": np.repeat(pdf["replicate"], len(CHANNELS)), "channel": CHANNELS * len(pdf),
+                                "slope": np.concatenate(slopes)})
+
+    totals = adstock_long(heads, beta, alpha).join(p.select("geo", "week", "population"), ["geo", "week"]).groupBy("channel").agg(
+        F.sum(F.col("spend") * F.col("population")).alias("spend"), F.sum(F.col("saturated") * F.col("population")).alias("effect"))
+    each = systems.mapInPandas(solve, "replicate int, channel string, slope double").join(totals, "channel").select(
+        "replicate", "channel", "spend", (F.col("slope") * F.col("effect")).alias("incremental_sales"))
+    tails = F.array(F.lit((1 - level) / 2), F.lit((1 + level) / 2))
+    resampled = F.when(F.col("replicate") > 0, F.col("incremental_sales"))
+    whole = F.max(F.when(F.col("replicate") == 0, F.col("incremental_sales")))
+    out = each.groupBy("channel").agg(F.first("spend").alias("spend"), whole.alias("incremental_sales"),
+                                      F.percentile(resampled, tails).alias("range"))
+    low, high = F.col("range")[0], F.col("range")[1]
+    roi = F.try_divide("incremental_sales", "spend")
+    return out.select("channel", "spend", "incremental_sales", low.alias("incremental_low"), high.alias("incremental_high"),
+                      roi.alias("roi"), F.try_divide(low, F.col("spend")).alias("roi_low"),
+                      F.try_divide(high, F.col("spend")).alias("roi_high"), (alpha * roi).alias("marginal_roi"),
+                      # Spend that brings no sales has no cost per sale.
+                      F.when(F.col("incremental_sales") > 0, F.col("spend") / F.col("incremental_sales")).alias("cost_per_sale"),
+                      F.when(high > 0, F.col("spend") / high).alias("cost_low"),
+                      F.when(low > 0, F.col("spend") / low).alias("cost_high"))
+
+
+def media_geo_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each channel brought across all markets for its spend, with bootstrap intervals."""
+    return channel_returns(panel(spark, data_dir))

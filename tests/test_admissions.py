@@ -22,6 +22,7 @@ SQL_CASES = [
     (A.admission_bayes_table, A.ADMISSION_BAYES_TABLE_SQL),
     (A.admission_acf, A.ADMISSION_ACF_SQL),
     (A.admission_differences, A.ADMISSION_DIFFERENCES_SQL),
+    (A.admission_mix_correlation, A.ADMISSION_MIX_CORRELATION_SQL),
 ]
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tessera.plans import films as FM
 from tessera.plans.films import import_film_csv
 from tessera.sources.payloads import DETAILS_SCHEMA, is_valid, last_wins_map, parse_json
+from tessera.sources.tables import dataset_tag, output_path
 from tests.oracle import assert_same
 
 SQL_CASES = [
@@ -59,3 +60,28 @@ def test_damaged_csv_records_are_set_aside(spark, tmp_path):
     assert (row.response_id, row.budget, row.revenue, row.runtime, row.fetched_at.microsecond) == (1, None, 5, 90, 555780)
     assert (row.genres, row.cast_names) == (["Drama, dark", "Krimi"], []) and row.crew == {"Director": " Řehoř "}
     assert {r.record for r in spark.read.parquet(str(tmp_path / "damaged")).collect()} == {cut, wrong}
+
+
+def test_catalog_changes_between_runs(spark):
+    """Three invented runs, the second without films: nulls are equal, case matters."""
+    january, february, march, april = (f"2024-0{m}-01" for m in range(1, 5))
+    rows = [(january, 1, "Gone", 90), (march, 2, "Kept", None), (march, 3, "night", 80), (march, 4, "Lost", 70),
+            (april, 2, "Kept", None), (april, 3, "Night", 81), (april, 5, "New", 60)]
+    catalog = spark.createDataFrame(rows, "run_month string, id long, title string, runtime int")
+    runs = spark.createDataFrame([(m,) for m in (january, february, march, april)], "run_month string")
+    got = {(r.run_month, r.id): (r.change, r.changed_columns, r.title) for r in FM.catalog_changes(catalog, runs).collect()}
+    assert got == {
+        (february, 1): ("removed", [], "Gone"), (march, 2): ("added", [], "Kept"), (march, 3): ("added", [], "night"),
+        (march, 4): ("added", [], "Lost"), (april, 2): ("unchanged", [], "Kept"), (april, 5): ("added", [], "New"),
+        (april, 3): ("changed", ["title", "runtime"], "Night"), (april, 4): ("removed", [], "Lost")}
+
+
+def test_written_change_counts_explain_the_size_of_each_catalogue(spark, sf001):
+    FM.film_catalog_changes(spark, sf001)
+    counts = spark.read.parquet(output_path(spark, "film_catalog_changes", dataset_tag(sf001), "counts"))
+    films = {str(r.run_month): r["count"] for r in FM.catalogs(spark.read.parquet(f"{sf001}/api_responses.parquet"))
+             .groupBy("run_month").count().collect()}
+    rows = counts.orderBy("run_month").collect()
+    assert rows and all(films.get(str(r.run_month), 0) == r.added + r.changed + r.unchanged for r in rows)
+    for before, after in zip(rows, rows[1:]):
+        assert films.get(str(before.run_month), 0) + after.added - after.removed == films.get(str(after.run_month), 0)
