@@ -6,6 +6,8 @@ the user's age band.  An order has one user and one time.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
@@ -134,8 +136,7 @@ def leave_last_out(p: DataFrame) -> tuple[DataFrame, DataFrame]:
 def purchase_popular_recall(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Leave-last-out hit of a most-popular-k recommender per user; popular list and recall are written."""
     train, held = leave_last_out(_purchases(spark, data_dir))
-    popular = train.groupBy("item_id").agg(F.count(F.lit(1)).alias("lines")).orderBy(
-        F.desc("lines"), "item_id").limit(k)
+    popular = _popular(train, k)
     per_user = held.select("user_id", F.col("item_id").alias("held_out_item")).distinct()
     out = per_user.join(F.broadcast(popular.select(F.col("item_id").alias("_p"))),
                         F.col("held_out_item") == F.col("_p"), "left").select(
@@ -197,18 +198,21 @@ def fit_als(x: DataFrame, rank: int = 2, iters: int = 50, reg: float = 0.5, alph
     return als.fit(x.select(F.col("_u").cast("int"), F.col("_i").cast("int"), "x"))
 
 
-def _als_factors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Fit implicit ALS on summed purchase counts; user and item factors, written under a tag of the input."""
-    x, users, items = _indexed(_purchases(spark, data_dir))
+def als_factors(p: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """User and item factors of implicit ALS on summed purchase counts, under their original ids."""
+    x, users, items = _indexed(p)
     model = fit_als(x)
-    tables = []
-    for name, factors, ids, key, index in (("user_factors", model.userFactors, users, "user_id", "_u"),
-                                           ("item_factors", model.itemFactors, items, "item_id", "_i")):
-        path = output_path(spark, "purchase_als_recommend", dataset_tag(data_dir), name)
-        factors.join(ids, F.col("id") == F.col(index)).select(
-            key, F.col("features").cast("array<double>").alias("features")).write.mode("overwrite").parquet(path)
-        tables.append(spark.read.parquet(path))
-    return tables[0], tables[1]
+    return tuple(saved_table(p.sparkSession, factors.join(ids, F.col("id") == F.col(index)).select(
+        key, F.col("features").cast("array<double>").alias("features")))
+        for factors, ids, key, index in ((model.userFactors, users, "user_id", "_u"), (model.itemFactors, items, "item_id", "_i")))
+
+
+def _als_factors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Factors of all purchases, also written under a tag of the input."""
+    tables = als_factors(_purchases(spark, data_dir))
+    for name, factors in zip(("user_factors", "item_factors"), tables, strict=True):
+        factors.write.mode("overwrite").parquet(output_path(spark, "purchase_als_recommend", dataset_tag(data_dir), name))
+    return tables
 
 
 def purchase_als_recommend(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
@@ -229,21 +233,18 @@ def _dot(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 
 
-def purchase_hybrid_recommend(spark: SparkSession, data_dir: str, dim: int = 10, k: int = 3,
-                              seed: int = 42) -> DataFrame:
-    """Probability that a user buys an item, from latent factors of both and side features; the best k items.
+def hybrid_top_k(train: DataFrame, p: DataFrame, dim: int = 10, k: int = 3, seed: int = 42) -> DataFrame:
+    """The ``k`` items that each user of ``p`` most likely buys, learned from the lines ``train``.
 
     Half of the known pairs fit ALS factors.  The other half and sampled negatives fit a
     logistic regression on their dot product, the item's popularity, and how much the
     user's age band favours the item's flags; so the factors are weighed by what they
-    tell about pairs they have not seen.  Factors of all known pairs then rank the items.  The last purchase of each user is learned from nowhere.
+    tell about pairs they have not seen.  Factors of all known pairs then rank the items.
+    ``p`` gives the features of users and items, and the pairs that are no negatives.
     The score is again a dot product of a user's and an item's vector, and the model on
     the driver doesn't grow with users or items.
     """
-    p = _purchases(spark, data_dir)
-    train, held = leave_last_out(p)
-    train = train.join(held.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-    pairs = saved_table(spark, train.groupBy("user_id", "item_id").agg(F.sum("count").cast("double").alias("x")))
+    pairs = saved_table(p.sparkSession, train.groupBy("user_id", "item_id").agg(F.sum("count").cast("double").alias("x")))
     for_factors = F.pmod(F.xxhash64(F.lit(seed), "user_id", "item_id"), F.lit(2)) == 0
     user_ids, item_ids = R.dense_index(p, "user_id", "_u"), R.dense_index(p, "item_id", "_i")
 
@@ -267,7 +268,7 @@ def purchase_hybrid_recommend(spark: SparkSession, data_dir: str, dim: int = 10,
                  .select("item_id", F.coalesce(F.col("features").cast("array<double>"), no_factors).alias("if"),
                          F.transform(flags, lambda x: F.coalesce(x, F.lit(0.0))).alias("flags"),
                          F.log(F.coalesce("lines", F.lit(0)) + 0.5).alias("popularity")))
-        return saved_table(spark, users), saved_table(spark, items)
+        return saved_table(p.sparkSession, users), saved_table(p.sparkSession, items)
 
     users, items = factors(pairs.where(for_factors))
     positive = pairs.where(~for_factors).select("user_id", "item_id", F.lit(1).alias("label"))
@@ -284,3 +285,76 @@ def purchase_hybrid_recommend(spark: SparkSession, data_dir: str, dim: int = 10,
                                          F.array(F.lit(1.0))).alias("v")),
         items.select("item_id", F.concat("if", "flags", F.array(own)).alias("v")), "user_id", "item_id", "v", k)
     return top.withColumn("score", 1 / (1 + F.exp(-F.col("score"))))
+
+
+def purchase_hybrid_recommend(spark: SparkSession, data_dir: str, dim: int = 10, k: int = 3,
+                              seed: int = 42) -> DataFrame:
+    """Probability that a user buys an item, from latent factors of both and side features; the best k items.
+
+    The last purchase of each user is learned from nowhere.
+    """
+    p = _purchases(spark, data_dir)
+    train, held = leave_last_out(p)
+    return hybrid_top_k(train.join(held.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti"), p, dim, k, seed)
+
+
+def _popular(train: DataFrame, k: int) -> DataFrame:
+    return train.groupBy("item_id").agg(F.count(F.lit(1)).alias("lines")).orderBy(F.desc("lines"), "item_id").limit(k)
+
+
+def count_hits(lists: DataFrame, held: DataFrame) -> DataFrame:
+    """Per recommender, how many users' ``items`` hold their item of ``held``."""
+    return lists.join(held.select("user_id", "item_id").distinct(), "user_id").groupBy("recommender").agg(
+        F.count_if(F.array_contains("items", F.col("item_id"))).alias("hits"))
+
+
+def _as_lists(top: DataFrame, recommender: str) -> DataFrame:
+    return top.groupBy("user_id").agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "item_id"))), lambda x: x["item_id"])
+                                      .alias("items")).select(F.lit(recommender).alias("recommender"), "user_id", "items")
+
+
+def purchase_recommender_comparison(spark: SparkSession, data_dir: str, k: int = 3, dims: tuple[int, ...] = (5, 10)) -> DataFrame:
+    """How often the k best items of popularity, ALS and the hybrid hold a user's last purchase, which none of them saw.
+
+    The number of latent factors of the hybrid is chosen by the same measure one purchase earlier.  All lists are written.
+    """
+    train, held = (saved_table(spark, part) for part in leave_last_out(_purchases(spark, data_dir)))
+    earlier, later = (saved_table(spark, part) for part in leave_last_out(train))
+    trials = [_as_lists(hybrid_top_k(earlier, earlier, dim, k), str(dim)) for dim in dims]
+    hits = {int(r.recommender): r.hits for r in count_hits(reduce(DataFrame.unionByName, trials), later).collect()}
+    dim = max(dims, key=lambda d: (hits.get(d, 0), -d))
+
+    users = held.select("user_id").distinct()
+    popular = F.transform(F.array_sort(F.collect_list(F.struct(-F.col("lines"), "item_id"))), lambda x: x["item_id"])
+    lists = [users.select(F.lit("popular").alias("recommender"), "user_id", _popular(train, k).agg(popular).scalar().alias("items")),
+             _as_lists(R.dot_top_k(*als_factors(train), "user_id", "item_id", "features", k), "als"),
+             _as_lists(hybrid_top_k(train, train, dim, k), "hybrid")]
+    path = output_path(spark, "purchase_recommender_comparison", dataset_tag(data_dir), "lists")
+    lists = saved_table(spark, reduce(DataFrame.unionByName, lists))
+    lists.write.mode("overwrite").parquet(path)
+    names = spark.createDataFrame([(name,) for name in ("popular", "als", "hybrid")], "recommender string")
+    out = names.join(count_hits(lists, held), "recommender", "left").select(
+        "recommender", users.agg(F.count("*")).scalar().alias("users"), F.coalesce("hits", F.lit(0)).alias("hits"))
+    recall = F.try_divide("hits", "users")
+    # One row per recommender.
+    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.desc("recall"), "recommender"))
+    return out.withColumn("recall", recall).withColumn("rank", rank)
+
+
+def import_orders(spark: SparkSession, path: str, set_aside_path: str) -> DataFrame:
+    """Order lines from text files of orders, one row per item; a file that its footer contradicts is set aside whole.
+
+    ``path`` holds a folder ``month=<first day>`` per file.  Each line is an order id, a semicolon and the order's item ids,
+    parted by commas; the last one is ``TOTAL;`` and the number of orders.  A file without a footer is set aside too.
+    Month, file, footer number and counted lines of these files go to ``set_aside_path``.
+    """
+    lines = spark.read.text(path).select("month", F.col("_metadata.file_path").alias("file"), F.split("value", ";", 2).alias("part"))
+    footer = F.col("part")[0] == "TOTAL"
+    files = lines.groupBy("month", "file").agg(F.max(F.when(footer, F.get("part", 1).try_cast("long"))).alias("footer_orders"),
+                                               F.count_if(~footer & (F.col("part")[0] != "")).alias("counted_orders"))
+    files = saved_table(spark, files)
+    agrees = F.col("footer_orders").eqNullSafe(F.col("counted_orders"))
+    files.where(~agrees).write.mode("overwrite").parquet(set_aside_path)
+    orders = lines.where(~footer & (F.col("part")[0] != "")).join(files.where(agrees).select("file"), "file", "left_semi")
+    items = orders.select(F.col("part")[0].cast("long").alias("order_id"), F.posexplode(F.split(F.get("part", 1), ",")).alias("i", "item"))
+    return items.select("order_id", (F.col("i") + 1).alias("position"), F.trim("item").cast("long").alias("item_id"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tessera.operators.recommend import basket_pairs, dense_index, dot_top_k, negative_samples
 from tessera.operators import recommend
 from tessera.plans import purchases as P
+from tessera.sources.tables import dataset_tag, output_path
 from tests.oracle import assert_same
 
 SQL_CASES = [
@@ -101,3 +102,29 @@ def test_training_set_keeps_rows_and_features(spark, sf001):
     assert negative and not set(negative) & owned
     flags = {r.item_id: (r.v, r.f) for r in lines.groupBy("item_id").agg(F.max("is_vegan").alias("v"), F.max("is_fresh").alias("f")).collect()}
     assert all((r.is_vegan, r.is_fresh) == flags[r.item_id] and r.user_feature_bin is not None for r in rows)
+
+
+def test_order_files_are_checked_against_their_footers(spark, tmp_path):
+    """Invented files: one whole, one with a wrong footer, one that was cut before its footer."""
+    files = {"2024-01-01": "11;4, 4,9\n12;7\nTOTAL;2\n", "2024-02-01": "13;4\nTOTAL;2\n", "2024-03-01": "14;4\n15;5\n"}
+    for month, text in files.items():
+        (tmp_path / "in" / f"month={month}").mkdir(parents=True)
+        (tmp_path / "in" / f"month={month}" / "orders.txt").write_text(text)
+    out = P.import_orders(spark, str(tmp_path / "in"), str(tmp_path / "aside"))
+    assert sorted(map(tuple, out.collect())) == [(11, 1, 4), (11, 2, 4), (11, 3, 9), (12, 1, 7)]
+    aside = spark.read.parquet(str(tmp_path / "aside")).collect()
+    assert sorted((str(r.month), r.footer_orders, r.counted_orders) for r in aside) == [("2024-02-01", 2, 1), ("2024-03-01", None, 2)]
+
+
+def test_recommenders_are_compared_on_the_lists_they_wrote(spark, sf001):
+    out = {r.recommender: r for r in P.purchase_recommender_comparison(spark, sf001).collect()}
+    lists = spark.read.parquet(output_path(spark, "purchase_recommender_comparison", dataset_tag(sf001), "lists")).toPandas()
+    recall = P.purchase_popular_recall(spark, sf001, k=3).toPandas()
+    last = dict(zip(recall.user_id, recall.held_out_item))
+    assert set(out) == {"popular", "als", "hybrid"} and out["popular"].hits == recall.hit.sum()
+    for name, r in out.items():
+        rows = lists[lists.recommender == name]
+        assert rows.user_id.is_unique and all(len(set(x)) == 3 for x in rows["items"])
+        assert r.users == len(last) and r.hits == sum(last[u] in x for u, x in zip(rows.user_id, rows["items"]))
+    ranked = sorted(out.values(), key=lambda r: r["rank"])
+    assert ranked == sorted(ranked, key=lambda r: (-r.recall, r.recommender))
