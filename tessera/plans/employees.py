@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
-                                       RandomForestClassifier)
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier, GBTClassifier, LinearSVC,
+                                       LogisticRegression, NaiveBayes, RandomForestClassifier)
+from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,7 +31,7 @@ from tessera.operators.features import frequency_codes, sample_skewness
 from tessera.operators.timeseries import join_keys
 from tessera.operators.stats import keyed_ols, normal_equation_sums, ordered_prefix, pearson_pairs, solve_ols
 from tessera.sources.files import write_csv
-from tessera.sources.tables import output_path, read_table
+from tessera.sources.tables import dataset_tag, output_path, read_table, saved_table
 
 NUMERIC = ["age", "experience", "is_manager", "salary"]
 TEXT = ["gender", "education", "country", "department"]
@@ -511,8 +514,7 @@ def salary_linear_models(spark: SparkSession, data_dir: str, reg: float = 1.0) -
 def salary_cross_validate(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 5) -> DataFrame:
     """Five-fold RMSE of a random forest on train rows; preparation refitted inside each fold."""
     mf = _cast_numeric(model_frame(spark, data_dir, seed).filter(F.col("salary").isNotNull()), REG_NUMERIC)
-    train = mf.filter(F.col("split") == "train").withColumn(
-        "fold", (F.pmod(F.xxhash64(F.lit(seed + 1), F.col("id")), F.lit(folds)) + 1).cast("int")).cache()
+    train = mf.filter(F.col("split") == "train").withColumn("fold", _fold_of(seed, folds)).cache()
     rows = []
     for k in range(1, folds + 1):
         fit_part, score_part = train.filter(F.col("fold") != k), train.filter(F.col("fold") == k)
@@ -527,6 +529,52 @@ def salary_cross_validate(spark: SparkSession, data_dir: str, seed: int = 42, fo
     return spark.createDataFrame(rows, "fold int, n_rows bigint, rmse double")
 
 
+def _fold_of(seed: int, folds: int) -> Column:
+    """Fold 1 to ``folds`` as a function of id and seed."""
+    return (F.pmod(F.xxhash64(F.lit(seed + 1), F.col("id")), F.lit(folds)) + 1).cast("int")
+
+
+def salary_tune(spark: SparkSession, data_dir: str, seed: int = 42, trials: int = 10, rounds: int = 10, folds: int = 5,
+                parallelism: int = 8) -> DataFrame:
+    """Grid and seeded random search of boosted-tree depth and step size by cross-validated RMSE; the best is refitted.
+
+    Preparation is fitted once per fold on its training part, as it doesn't depend on the candidate.  ``rounds`` trees are
+    boosted each time; ``parallelism`` fits are submitted to Spark at once.
+    """
+    draw = np.random.default_rng(seed)
+    candidates = [("grid", depth, step) for depth in (3, 5, 7) for step in (0.05, 0.1, 0.3)]
+    candidates += [("random", int(draw.integers(2, 9)), float(draw.uniform(0.01, 0.5))) for _ in range(trials)]
+
+    def rmse(train: DataFrame, test: DataFrame, candidate: tuple) -> float:
+        model = GBTRegressor(labelCol="salary", maxIter=rounds, maxDepth=candidate[1], stepSize=candidate[2], seed=seed).fit(train)
+        return model.transform(test).agg(F.sqrt(F.avg(F.pow(F.col("salary") - F.col("prediction"), 2)))).first()[0]
+
+    mf = _cast_numeric(model_frame(spark, data_dir, seed).filter(F.col("salary").isNotNull()), REG_NUMERIC)
+    mf = saved_table(spark, mf.withColumn("fold", F.when(F.col("split") == "train", _fold_of(seed, folds)).otherwise(0)))
+    known = mf.where("fold > 0")
+
+    def prepared(fit_part: DataFrame, score_part: DataFrame) -> list[DataFrame]:
+        prep = Pipeline(stages=feature_stages(REG_CATEGORICAL, REG_NUMERIC)).fit(fit_part)
+        return [prep.transform(part).select("salary", "features").cache() for part in (fit_part, score_part)]
+
+    errors = np.zeros((folds, len(candidates)))
+    with ThreadPool(parallelism) as pool:
+        for fold in range(1, folds + 1):
+            parts = prepared(known.where(F.col("fold") != fold), known.where(F.col("fold") == fold))
+            errors[fold - 1] = pool.map(inheritable_thread_target(spark)(lambda c, parts=parts: rmse(*parts, c)), candidates)
+            for part in parts:
+                part.unpersist()
+    means = errors.mean(axis=0)
+    best = int(np.argmin(means))
+    parts = prepared(known, mf.where("fold = 0"))
+    test_rmse = rmse(*parts, candidates[best])
+    for part in parts:
+        part.unpersist()
+    return spark.createDataFrame([(*c, float(e), i == best, test_rmse if i == best else None)
+                                  for i, (c, e) in enumerate(zip(candidates, means, strict=True))],
+                                 "source string, max_depth int, step_size double, cv_rmse double, chosen boolean, test_rmse double")
+
+
 def salary_batch_score(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Save the best leaderboard model with its preparation, reload it, score everyone and export CSV."""
     board = salary_model_leaderboard(spark, data_dir, seed)
@@ -596,7 +644,6 @@ def manager_logistic(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     """L2 logistic regression (strength 1/n_train) on train-standardised features; held-out scores."""
     train, test = _classification_data(spark, data_dir, seed)
     n = train.count()
-    from pyspark.ml.feature import StandardScaler
     scaler = StandardScaler(inputCol="features", outputCol="zfeatures", withMean=True, withStd=True).fit(train)
     lr = LogisticRegression(featuresCol="zfeatures", regParam=1.0 / max(n, 1), elasticNetParam=0.0,
                             standardization=False, maxIter=200)
@@ -654,3 +701,100 @@ def manager_knn(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42)
         F.count_if(F.col("vote") == 1).cast("int").alias("votes_1"), F.count("*").alias("n"))
     return test.join(votes, "vec_id").select(F.col("vec_id").alias("id"), "label", "votes_1",
                                              (2 * F.col("votes_1") > F.col("n")).cast("int").alias("prediction"))
+
+
+def _boosted_stumps(train: DataFrame, rounds: int, seed: int) -> list[tuple[float, DecisionTreeClassificationModel]]:
+    """Depth-1 trees fitted on rows weighed by the errors of the earlier ones, each with its say."""
+    stumps = []
+    weighed = train.withColumn("w", F.lit(1.0))
+    for _ in range(rounds):
+        stump = DecisionTreeClassifier(maxDepth=1, weightCol="w", seed=seed).fit(weighed)
+        wrong = (F.col("guess") != F.col("label")).cast("double")
+        scored = stump.setPredictionCol("guess").setProbabilityCol("").setRawPredictionCol("").transform(weighed)
+        error = scored.agg(F.sum(F.col("w") * wrong) / F.sum("w")).first()[0]
+        # A perfect stump gets a large but finite say; one no better than chance ends the boosting.
+        say = 0.5 * math.log((1 - error) / max(error, 1e-10)) if error < 0.5 else 0.0
+        if say == 0 and stumps:
+            break
+        stumps.append((say or 1.0, stump))
+        if say == 0 or error == 0:
+            break
+        weighed = saved_table(train.sparkSession, scored.withColumn("w", F.col("w") * F.exp(2 * say * wrong)).drop("guess"))
+    return stumps
+
+
+def _class_scores(train: DataFrame, rows: DataFrame, seed: int) -> DataFrame:
+    """Scores of seven classifiers fitted on ``train`` for ``rows``: ``model``, ``id``, ``score`` (estimated chance of label 1).
+
+    Both hold ``features``, and ``scaled`` with each feature standardised.
+    """
+    trees = {"tree": DecisionTreeClassifier(impurity="entropy", maxDepth=3, seed=seed),
+             "forest": RandomForestClassifier(impurity="entropy", numTrees=3, seed=seed),
+             "boosting": GBTClassifier(maxIter=3, maxDepth=3, seed=seed)}
+    models = {**trees, "naive_bayes": NaiveBayes(modelType="gaussian"),
+              "logistic": LogisticRegression(featuresCol="scaled", regParam=0.01, standardization=False)}
+    parts = [est.fit(train).transform(rows).select(F.lit(name).alias("model"), "id", _prob1().alias("score"))
+             for name, est in models.items()]
+
+    votes, voted = F.lit(0.0), rows
+    stumps = _boosted_stumps(train, 3, seed)
+    for i, (say, stump) in enumerate(stumps):
+        voted = stump.setPredictionCol(f"vote_{i}").transform(voted)
+        votes = votes + say * F.col(f"vote_{i}")
+    parts.append(voted.select(F.lit("adaboost").alias("model"), "id", (votes / sum(say for say, _ in stumps)).alias("score")))
+
+    near = nearest_to(train.sparkSession, *(part.select(F.col("id").alias("vec_id"), vector_to_array("scaled").alias("v"))
+                                            for part in (rows, train)), 5, same_ids=False)
+    parts.append(near.join(train.select(F.col("id").alias("near_id"), "label"), "near_id").groupBy(F.col("vec_id").alias("id")).agg(
+        F.avg("label").alias("score")).select(F.lit("knn").alias("model"), "id", "score"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def rank_classifiers(scores: DataFrame) -> DataFrame:
+    """ROC area, accuracies and F1 per ``model`` from ``fold``, ``split``, ``label``, ``score`` and ``predicted``, best area first.
+
+    Rows of fold 0 were scored by the model of all training rows, the others by one that had not seen their fold.
+    """
+    right = (F.col("label") == F.col("predicted")).cast("double")
+    final, test = F.col("fold") == 0, (F.col("fold") == 0) & (F.col("split") == "test")
+    hit, miss = F.count_if(test & (F.col("label") + F.col("predicted") == 2)), F.count_if(test & (right == 0))
+    cv = scores.where(~final).groupBy("model", "fold").agg(F.avg(right).alias("a")).groupBy("model").agg(F.avg("a").alias("cv_accuracy"))
+    rates = scores.groupBy("model").agg(
+        F.avg(F.when(final & (F.col("split") == "train"), right)).alias("accuracy_train"), F.avg(F.when(test, right)).alias("accuracy_test"),
+        F.try_divide(2 * hit, 2 * hit + miss).alias("f1"))
+    counts = scores.where(test).groupBy("model", "score").agg(F.count_if(F.col("label") == 1).alias("pos"),
+                                                              F.count_if(F.col("label") == 0).alias("neg"))
+    # A positive beats the negatives with lower scores and half of those with its own.
+    beaten = F.sum(F.col("pos") * (F.col("cum_neg") - 0.5 * F.col("neg")))
+    areas = ordered_prefix(counts, ["model"], "score", ["neg"]).groupBy("model").agg(
+        F.try_divide(beaten, (F.sum("pos") * F.sum("neg")).cast("double")).alias("auc"))
+    # One row per model.
+    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.desc_nulls_last("auc"), "model"))
+    return rates.join(areas, "model", "left").join(cv, "model", "left").select(
+        "model", "auc", "cv_accuracy", "accuracy_train", "accuracy_test", "f1", rank.alias("rank"))
+
+
+def manager_model_comparison(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 5) -> DataFrame:
+    """Seven classifiers of the manager flag, fitted on the same rows and ranked by held-out ROC area.
+
+    Accuracy is also cross-validated on the training rows, with preparation and models refitted without each fold.  The
+    score and predicted label of every row under each model are written.
+    """
+    mf = _cast_numeric(model_frame(spark, data_dir, seed).filter(F.col("is_manager").isNotNull()), CLS_NUMERIC)
+    mf = saved_table(spark, mf.select("id", "department", *CLS_NUMERIC, "split", F.col("is_manager").cast("double").alias("label"),
+                                      _fold_of(seed, folds).alias("part")))
+    train = mf.where(F.col("split") == "train")
+
+    def scored(fold: int) -> DataFrame:
+        fit_part, rows = (train, mf) if fold == 0 else (train.where(F.col("part") != fold), train.where(F.col("part") == fold))
+        prep = Pipeline(stages=[*feature_stages(["department"], CLS_NUMERIC), StandardScaler(
+            inputCol="features", outputCol="scaled", withMean=True)]).fit(fit_part)
+        fit_part, rows = (saved_table(spark, prep.transform(part).select("id", "label", "features", "scaled")) for part in (fit_part, rows))
+        return saved_table(spark, _class_scores(fit_part, rows, seed).withColumn("fold", F.lit(fold)))
+
+    with ThreadPool(folds + 1) as pool:
+        scores = reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(spark)(scored), range(folds + 1)))
+    scores = saved_table(spark, scores.join(mf.select("id", "split", F.col("label").cast("int").alias("label")), "id").select(
+        "fold", "id", "split", "model", "label", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+    scores.write.mode("overwrite").parquet(output_path(spark, "manager_model_comparison", dataset_tag(data_dir), "scores"))
+    return rank_classifiers(scores)
