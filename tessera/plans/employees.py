@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from functools import reduce
+from collections.abc import Callable, Iterable
+from functools import partial, reduce
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
@@ -534,6 +535,16 @@ def _fold_of(seed: int, folds: int) -> Column:
     return (F.pmod(F.xxhash64(F.lit(seed + 1), F.col("id")), F.lit(folds)) + 1).cast("int")
 
 
+def _at_once(spark: SparkSession, work: Callable, arguments: Iterable, parallelism: int) -> list:
+    """Results of ``work`` for each argument, its Spark jobs being submitted from several threads.
+
+    Each call is wrapped on its own, since threads that share one set of local properties overwrite each other's.
+    """
+    calls = [inheritable_thread_target(spark)(partial(work, x)) for x in arguments]
+    with ThreadPool(parallelism) as pool:
+        return pool.map(lambda call: call(), calls)
+
+
 def salary_tune(spark: SparkSession, data_dir: str, seed: int = 42, trials: int = 10, rounds: int = 10, folds: int = 5,
                 parallelism: int = 8) -> DataFrame:
     """Grid and seeded random search of boosted-tree depth and step size by cross-validated RMSE; the best is refitted.
@@ -558,12 +569,11 @@ def salary_tune(spark: SparkSession, data_dir: str, seed: int = 42, trials: int
         return [prep.transform(part).select("salary", "features").cache() for part in (fit_part, score_part)]
 
     errors = np.zeros((folds, len(candidates)))
-    with ThreadPool(parallelism) as pool:
-        for fold in range(1, folds + 1):
-            parts = prepared(known.where(F.col("fold") != fold), known.where(F.col("fold") == fold))
-            errors[fold - 1] = pool.map(inheritable_thread_target(spark)(lambda c, parts=parts: rmse(*parts, c)), candidates)
-            for part in parts:
-                part.unpersist()
+    for fold in range(1, folds + 1):
+        parts = prepared(known.where(F.col("fold") != fold), known.where(F.col("fold") == fold))
+        errors[fold - 1] = _at_once(spark, partial(rmse, *parts), candidates, parallelism)
+        for part in parts:
+            part.unpersist()
     means = errors.mean(axis=0)
     best = int(np.argmin(means))
     parts = prepared(known, mf.where("fold = 0"))
@@ -792,8 +802,7 @@ def manager_model_comparison(spark: SparkSession, data_dir: str, seed: int = 42,
         fit_part, rows = (saved_table(spark, prep.transform(part).select("id", "label", "features", "scaled")) for part in (fit_part, rows))
         return saved_table(spark, _class_scores(fit_part, rows, seed).withColumn("fold", F.lit(fold)))
 
-    with ThreadPool(folds + 1) as pool:
-        scores = reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(spark)(scored), range(folds + 1)))
+    scores = reduce(DataFrame.unionByName, _at_once(spark, scored, range(folds + 1), folds + 1))
     scores = saved_table(spark, scores.join(mf.select("id", "split", F.col("label").cast("int").alias("label")), "id").select(
         "fold", "id", "split", "model", "label", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
     scores.write.mode("overwrite").parquet(output_path(spark, "manager_model_comparison", dataset_tag(data_dir), "scores"))

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tessera.operators.clean import inside_fences
 from tessera.operators.stats import keyed_ols
 from tessera.plans import employees as E
+from tessera.sources.tables import dataset_tag, output_path
 
 
 def test_iqr_example(spark):
@@ -79,3 +80,35 @@ def test_nearest_employees_vote(spark, sf001):
         order = np.lexsort((train["id"], np.sqrt(((x - y[i]) ** 2).sum(axis=1)).round(12)))[:5]
         votes = int(train["label"].to_numpy()[order].sum())
         assert tuple(got.loc[test["id"][i], ["votes_1", "prediction"]]) == (votes, int(votes > 2))
+
+
+def test_search_refits_the_best_candidate(spark, sf001):
+    out = E.salary_tune(spark, sf001, trials=2, rounds=3, folds=2).toPandas()
+    assert list(out.source) == ["grid"] * 9 + ["random"] * 2 and (out.cv_rmse > 0).all()
+    assert out.index[out.chosen].tolist() == [out.cv_rmse.idxmin()] == out.index[out.test_rmse.notna()].tolist()
+    again = E.salary_tune(spark, sf001, trials=2, rounds=3, folds=2).toPandas()
+    assert (again.step_size == out.step_size).all() and again.chosen.equals(out.chosen)
+
+
+def test_classifier_ranks_follow_from_scores(spark):
+    """Invented scores: one model with a tie between a positive and a negative, one without test rows of label 1."""
+    rows = [("a", 0, "test", 1, 0.9), ("a", 0, "test", 0, 0.5), ("a", 0, "test", 1, 0.5), ("a", 0, "test", 0, 0.1),
+            ("a", 0, "train", 1, 0.2), ("a", 1, "train", 1, 0.7), ("a", 2, "train", 0, 0.8), ("b", 0, "test", 0, 0.3)]
+    scores = spark.createDataFrame(rows, "model string, fold int, split string, label int, score double").withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+    a, b = E.rank_classifiers(scores).orderBy("rank").collect()
+    assert (a.model, a.auc, a.cv_accuracy, a.accuracy_train, a.accuracy_test, a.f1) == ("a", 0.875, 0.5, 0.0, 0.75, 0.8)
+    assert (b.model, b.auc, b.f1, b.accuracy_test) == ("b", None, None, 1.0)
+
+
+def test_compared_classifiers_score_every_row(spark, sf001):
+    out = E.manager_model_comparison(spark, sf001, folds=2).toPandas()
+    assert len(out) == 7 and out.auc.max() >= 0.8 and sorted(out["rank"]) == list(range(1, 8))
+    scores = spark.read.parquet(output_path(spark, "manager_model_comparison", dataset_tag(sf001), "scores")).toPandas()
+    rows = E.feature_table(spark, sf001).where("is_manager is not null").count()
+    final = scores[scores.fold == 0]
+    assert (final.groupby("model").id.nunique() == rows).all() and len(final) == 7 * rows
+    for model, part in final[final.split == "test"].groupby("model"):
+        up, down = part.score[part.label == 1].to_numpy(), part.score[part.label == 0].to_numpy()
+        wins = (up[:, None] > down).mean() + (up[:, None] == down).mean() / 2
+        assert abs(out.auc[out.model == model].item() - wins) < 1e-12
