@@ -192,10 +192,15 @@ def _indexed(p: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def fit_als(x: DataFrame, rank: int = 2, iters: int = 50, reg: float = 0.5, alpha: float = 40.0, seed: int = 42):
+    """Implicit ALS on the pairs with a positive total; users and items that have none get no factors.
+
+    A total of zero tells as little as a pair that never met.  The penalty grows with a user's positive pairs, so
+    one with none would have no penalty and no unique solution.
+    """
     als = ALS(rank=rank, maxIter=iters, regParam=reg, alpha=alpha, implicitPrefs=True, seed=seed,
               userCol="_u", itemCol="_i", ratingCol="x", coldStartStrategy="drop", checkpointInterval=10,
               nonnegative=False)
-    return als.fit(x.select(F.col("_u").cast("int"), F.col("_i").cast("int"), "x"))
+    return als.fit(x.where("x > 0").select(F.col("_u").cast("int"), F.col("_i").cast("int"), "x"))
 
 
 def als_factors(p: DataFrame) -> tuple[DataFrame, DataFrame]:

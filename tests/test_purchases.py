@@ -52,6 +52,14 @@ def test_content_similar_excludes_self(spark, sf001):
     assert out.groupBy("item_id").count().filter(F.col("count") > 3).count() == 0
 
 
+def test_factors_of_users_who_bought_nothing(spark):
+    # Made-up purchases: user 9 and item 5 only have lines with a count of zero.
+    rows = [(u, i, 1 + (u * i) % 3) for u in range(1, 7) for i in (1, 2, 3)] + [(9, 1, 0), (2, 5, 0)]
+    lines = spark.createDataFrame(rows, "user_id long, item_id long, count int")
+    model = P.fit_als(P._indexed(lines)[0], rank=10, iters=15, reg=1.0, alpha=0.1)
+    assert (model.userFactors.count(), model.itemFactors.count()) == (6, 3)
+
+
 def test_als_lists_are_ordered(spark, sf001):
     rows = P.purchase_als_recommend(spark, sf001).collect()
     by = {}
