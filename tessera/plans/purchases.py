@@ -204,11 +204,12 @@ def fit_als(x: DataFrame, rank: int = 2, iters: int = 50, reg: float = 0.5, alph
 
 
 def als_factors(p: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """User and item factors of implicit ALS on summed purchase counts, under their original ids."""
+    """User and item factors of implicit ALS on summed purchase counts, under their original ids; zeros where nothing was bought."""
     x, users, items = _indexed(p)
     model = fit_als(x)
-    return tuple(saved_table(p.sparkSession, factors.join(ids, F.col("id") == F.col(index)).select(
-        key, F.col("features").cast("array<double>").alias("features")))
+    zeros = F.array_repeat(F.lit(0.0), model.rank)
+    return tuple(saved_table(p.sparkSession, ids.where(F.col(key).isNotNull()).join(factors, F.col("id") == F.col(index), "left").select(
+        key, F.coalesce(F.col("features").cast("array<double>"), zeros).alias("features")))
         for factors, ids, key, index in ((model.userFactors, users, "user_id", "_u"), (model.itemFactors, items, "item_id", "_i")))
 
 

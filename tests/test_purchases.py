@@ -58,6 +58,9 @@ def test_factors_of_users_who_bought_nothing(spark):
     lines = spark.createDataFrame(rows, "user_id long, item_id long, count int")
     model = P.fit_als(P._indexed(lines)[0], rank=10, iters=15, reg=1.0, alpha=0.1)
     assert (model.userFactors.count(), model.itemFactors.count()) == (6, 3)
+    users, items = ({r[0]: r["features"] for r in t.collect()} for t in P.als_factors(lines))
+    assert set(users) == {1, 2, 3, 4, 5, 6, 9} and set(items) == {1, 2, 3, 5}
+    assert users[9] == items[5] == [0.0, 0.0] and any(users[2])
 
 
 def test_als_lists_are_ordered(spark, sf001):
