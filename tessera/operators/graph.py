@@ -43,8 +43,10 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         edges.select("v", "v").distinct())
 
 
-def _shortest_without_cycles(rows: pa.Table) -> pa.Table:
-    """Edges of a spanning forest of a few edges, shortest first."""
+def shortest_without_cycles(rows: pa.Table) -> pa.Table:
+    """Edges of a spanning forest of a few edges, shortest first; ``u`` and ``v`` name what ``a`` and ``b`` belong to, if given."""
+    if "u" not in rows.column_names:
+        rows = rows.append_column("u", rows["a"]).append_column("v", rows["b"])
     rows = rows.sort_by([("distance", "ascending"), ("a", "ascending"), ("b", "ascending")])
     root: dict[int, int] = {}
 
@@ -82,5 +84,5 @@ def minimum_spanning_forest(spark: SparkSession, edges: DataFrame) -> DataFrame:
             left = left.join(joined, left[end] == joined["node"]).drop(end, "node").withColumnRenamed("component", end)
         left = saved_table(spark, left.where("u <> v").groupBy(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).agg(
             F.min("edge").alias("edge")))
-    last = left.select("u", "v", "edge.*").groupBy(F.lit("all")).applyInArrow(_shortest_without_cycles, "a long, b long, distance double")
+    last = left.select("u", "v", "edge.*").groupBy(F.lit("all")).applyInArrow(shortest_without_cycles, "a long, b long, distance double")
     return taken.select("edge.a", "edge.b", "edge.distance").union(last)

@@ -111,3 +111,24 @@ def test_no_vectors_give_no_rows(spark):
     for found in (D.neighbours_within(D.in_cells(spark, none.drop("label"), 1.0), 1.0), D.density_clusters(spark, none, 1.0, 3),
                   D.single_linkage(spark, none, 3), D.silhouettes(spark, none), D.nearest_to(spark, none, none, 2)):
         assert found.count() == 0
+
+
+def test_more_vectors_are_not_sent_more_often(spark, cloud, monkeypatch):
+    monkeypatch.setattr(D, "PART_ROWS", 2)
+    df, ids, _, _ = cloud
+    for rows in (df, df.where("vec_id < 80")):
+        assert len(D.in_cells(spark, rows).blocks) == D.BLOCKS**2
+
+
+def test_nearest_of_equal_distances_have_the_smallest_ids(spark):
+    # Made-up vectors: each place of a grid is held by four ids in different orders.
+    places = [(float(x), y / 10) for x in range(12) for y in range(12)]
+    table = spark.createDataFrame([(i * 37 % 577, list(places[i % 144])) for i in range(576)], "vec_id long, v array<double>")
+    held = {}
+    for i in range(576):
+        held.setdefault(places[i % 144], []).append(i * 37 % 577)
+    asks = spark.createDataFrame([(1000 + i, list(p)) for i, p in enumerate(places)], "vec_id long, v array<double>")
+    got = {}
+    for r in D.nearest_to(spark, asks, table, 3, same_ids=False).collect():
+        got.setdefault(r.vec_id, set()).add((r.near_id, r.distance))
+    assert got == {1000 + i: {(n, 0.0) for n in sorted(held[p])[:3]} for i, p in enumerate(places)}
