@@ -100,3 +100,27 @@ def test_searched_words_are_ranked(spark, sf001):
     got = M.email_semantic_search(spark, sf001, ["faktura", "no such word"], 4).orderBy("rank").collect()
     assert [r["rank"] for r in got] == [1, 2, 3, 4] and {r.query for r in got} == {"faktura"}
     assert [r.similarity for r in got] == sorted((r.similarity for r in got), reverse=True) and "faktura" not in {r.word for r in got}
+
+
+def test_word_counts_stay_with_their_message(spark):
+    toks = spark.createDataFrame([(1, ["aa", "bb", "aa", "bb"]), (1, ["aa"]), (2, ["x"]), (None, ["cc"])], "msg_id long, tokens array<string>")
+    found = E.bag_of_words(toks)
+    assert {tuple(r) for r in found.collect()} == {
+        (1, "aa", 1, 3), (1, "bb", 1, 2), (1, "aa bb", 2, 2), (1, "bb aa", 2, 1), (1, "aa bb aa", 3, 1), (1, "bb aa bb", 3, 1),
+        (None, "cc", 1, 1)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "ngram" in line]
+
+
+def messages_folder(spark, folder) -> str:
+    # Made-up messages of a few words.
+    words = ["faktura", "platba", "banka", "zboží", "balík", "pošta"]
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices(words, k=6)), "ab"[i % 2]) for i in range(60)]
+    spark.createDataFrame(rows, "msg_id long, body string, topic string").write.parquet(str(folder / "messages.parquet"))
+    return str(folder)
+
+
+def test_each_body_is_cleaned_once(spark, tmp_path):
+    plan = E.corpus_tokens(spark, messages_folder(spark, tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("<[^>]*>") == 1
