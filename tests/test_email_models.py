@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import Word2Vec
 from pyspark.sql import functions as F
 
 from tessera.operators import distances, windows
@@ -124,3 +125,19 @@ def messages_folder(spark, folder) -> str:
 def test_each_body_is_cleaned_once(spark, tmp_path):
     plan = E.corpus_tokens(spark, messages_folder(spark, tmp_path))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("<[^>]*>") == 1
+
+
+def test_large_corpora_are_learned_from_in_parts(spark, tmp_path, monkeypatch):
+    parts = []
+
+    def counted(**settings):
+        parts.append(settings["numPartitions"])
+        return Word2Vec(**settings)
+
+    monkeypatch.setattr(M, "Word2Vec", counted)
+    folder = messages_folder(spark, tmp_path)
+    M.embed_messages(spark, folder, size=4, topics=2)
+    monkeypatch.setattr(M, "WORDS_PER_TASK", 100)
+    found = M.embed_messages(spark, folder, size=4, topics=2)
+    assert parts[0] == 1 and parts[1] > 1
+    assert found.words.count() == 6
