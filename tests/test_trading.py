@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from tessera.operators.clean import repeated_rows
 from tessera.plans import trading
 from tests.oracle import assert_same
 
@@ -53,3 +54,10 @@ def test_latest_keeps_one_row_per_key(spark):
     from tessera.operators.clean import latest_per_key
     out = latest_per_key(df, trading.BAR_KEY, ["source_key", "start_price", "traded_volume"]).collect()
     assert len(out) == 1 and out[0]["start_price"] == 2.0
+
+
+def test_repeated_rows_groups_only_rows_whose_hash_repeats(spark):
+    rows = [(1, None, 0.0), (1, None, -0.0), (2, "a", 1.0), (2, "A", 1.0), (3, "b", None), (3, "b", None), (3, "b", None)]
+    found = repeated_rows(spark.createDataFrame(rows, "i int, s string, x double"))
+    assert sorted((r["i"], r["s"], r["x"], r["copies"]) for r in found.collect()) == [(1, None, 0.0, 2), (3, "b", None, 3)]
+    assert "_hash" in found._jdf.queryExecution().optimizedPlan().toString()
