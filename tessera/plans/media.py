@@ -38,15 +38,17 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def media_weekly_align(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly indicators interpolated by day onto each market's weeks.
 
-    Each market gets a daily spine over its panel weeks; monthly values sit on
-    their first day; gaps between known days are linear by day position,
-    leading days stay null and trailing days repeat the last known value.
+    Monthly values sit on their first day; gaps between known days are linear by
+    day position, leading days stay null and trailing days repeat the last known
+    value.  Only the days of panel weeks and of monthly values are laid out, as
+    no other day is read or known.
     """
     p = panel(spark, data_dir)
     econ = read_table(spark, data_dir, "economy_months").withColumn("day", F.try_to_date("month", "yyyy-MM-dd"))
     econ = econ.groupBy("geo", "day").agg(*[F.avg(c).alias(c) for c in INDICATORS])
     span = p.groupBy("geo").agg(F.min("week").alias("_lo"), F.max("week").alias("_hi"))
-    spine = span.select("geo", F.explode(F.sequence("_lo", "_hi")).alias("day"))
+    known = econ.join(span, "geo").filter(F.col("day").between(F.col("_lo"), F.col("_hi"))).select("geo", "day")
+    spine = p.select("geo", F.col("week").alias("day")).union(known).distinct()
     s = spine.join(econ, ["geo", "day"], "left").withColumn("_pos", F.unix_date("day"))
     back = Window.partitionBy("geo").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     # A running frame in descending order finds the next known value in linear time.

@@ -81,3 +81,16 @@ def test_channel_returns_cover_a_known_effect(spark):
     assert abs(got["radio"].incremental_sales) < 0.05 * effect["radio"]
     again = {r.channel: r for r in M.channel_returns(panel.repartition(3), replicates=100).collect()}
     assert all(abs(again[c].incremental_low / got[c].incremental_low - 1) < 1e-6 for c in ("tv", "online"))
+
+
+def test_align_lays_out_no_days_that_nobody_reads(spark, tmp_path):
+    # Made-up markets whose two weeks lie almost ten thousand years apart: a row per day would be 1.4 billion rows.
+    geos = spark.range(400).select(F.col("id").cast("string").alias("geo"))
+    geos.select("geo", F.explode(F.array(F.lit("03.01.0001"), F.lit("27.12.9999"))).alias("week"), F.lit(1.0).alias("sales")).write.parquet(
+        str(tmp_path / "media_weeks.parquet"))
+    known = F.explode(F.array(*(F.struct(F.lit(m).alias("month"), F.lit(v).alias("v")) for m, v in (
+        ("0001-01-01", 9.0), ("0001-01-02", 9.0), ("2000-01-01", 5.0), ("2000-01-11", 7.0))))).alias("k")
+    geos.select("geo", known).select("geo", "k.month", *(F.col("k.v").alias(i) for i in M.INDICATORS)).write.parquet(
+        str(tmp_path / "economy_months.parquet"))
+    got = M.media_weekly_align(spark, str(tmp_path)).groupBy("week", "gdp").count().orderBy("week").collect()
+    assert [(r["gdp"], r["count"]) for r in got] == [(None, 400), (7.0, 400)]
