@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import Word2Vec
 from pyspark.sql import functions as F
 
@@ -141,3 +142,16 @@ def test_large_corpora_are_learned_from_in_parts(spark, tmp_path, monkeypatch):
     found = M.embed_messages(spark, folder, size=4, topics=2)
     assert parts[0] == 1 and parts[1] > 1
     assert found.words.count() == 6
+
+
+def test_topic_models_read_kept_messages(spark, tmp_path, monkeypatch):
+    kept = []
+
+    class Watched(LDA):
+        def fit(self, data):
+            kept.append("regexp_replace" not in data._jdf.queryExecution().optimizedPlan().toString())
+            return super().fit(data)
+
+    monkeypatch.setattr(E, "LDA", Watched)
+    assert E.email_lda_topics(spark, messages_folder(spark, tmp_path)).count() > 0
+    assert kept == [True]
