@@ -112,3 +112,19 @@ def test_compared_classifiers_score_every_row(spark, sf001):
         up, down = part.score[part.label == 1].to_numpy(), part.score[part.label == 0].to_numpy()
         wins = (up[:, None] > down).mean() + (up[:, None] == down).mean() / 2
         assert abs(out.auc[out.model == model].item() - wins) < 1e-12
+
+
+def test_batch_score_prepares_and_fits_once(spark, tmp_path, monkeypatch):
+    # Made-up employees.
+    rng = np.random.default_rng(5)
+    rows = [(i, str(20 + i % 40), str(i % 20), i % 2, 1000.0 + 50 * (i % 20) + float(rng.normal()), "fm"[i % 2], "master", "CZ", "it")
+            for i in range(80)]
+    spark.createDataFrame(rows, "id long, age string, experience string, is_manager int, salary double, gender string, education string, "
+                          "country string, department string").write.parquet(str(tmp_path / "employees.parquet"))
+    prepared, calls = E._prepared, []
+    monkeypatch.setattr(E, "_prepared", lambda *args: calls.append(1) or prepared(*args))
+    fast = ("linear", "tree")
+    regressors = E._regressors
+    monkeypatch.setattr(E, "_regressors", lambda seed: {k: v for k, v in regressors(seed).items() if k in fast})
+    assert E.salary_batch_score(spark, str(tmp_path)).where("prediction is not null").count() == 80
+    assert len(calls) == 1
