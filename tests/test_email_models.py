@@ -38,6 +38,15 @@ def test_cosine_pairs_equal_brute_force(spark, monkeypatch):
         assert got.keys() == want.keys() and all(math.isclose(got[p], want[p], rel_tol=1e-12) for p in want)
 
 
+def test_similar_documents_are_paired_once(spark):
+    # Made-up counts: all documents share one word, so each pair of them is similar.
+    table = spark.createDataFrame([(d, w, 3 if w == "a" else 1) for d in range(40) for w in ("a", f"w{d}")], "d long, w string, n long")
+    found = cosine_pairs(spark, table, "d", "w", "n", 0.5)
+    assert found.count() == 780
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("FlatMapGroupsInArrow") < plan.index("Exchange"), "pairs are shuffled after they are found"
+
+
 def test_window_counts_equal_a_direct_count(spark, monkeypatch):
     monkeypatch.setattr(windows, "WINDOWS_AT_ONCE", 7)
     rng = random.Random(3)
