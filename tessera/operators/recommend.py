@@ -2,18 +2,21 @@
 
 Interactions stay as ``(user, item, value)`` rows and are never densified.
 Co-occurrence sums are joins on the shared key followed by a grouped sum;
+similar items are searched in pairs of blocks;
 dot-product ranking scores blocks of users against blocks of items.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.similarity import compare_sparse
 from tessera.sources.tables import saved_table
 
 # Mean rows of a block of users and of items, and scores held at once in a task.
@@ -21,25 +24,53 @@ USERS_AT_ONCE, ITEMS_AT_ONCE = 8192, 16384
 SCORES_AT_ONCE = 4_000_000
 
 
+def _block_nearest(k: int):
+    """The ``k`` most similar vectors of two blocks for each vector of both; ties go to the smaller id."""
+
+    def first_k(parts: list[np.ndarray]) -> list[np.ndarray]:
+        ids, near, similarity = map(np.concatenate, zip(*parts, strict=True))
+        order = np.lexsort((near, -similarity, ids))
+        ids = ids[order]
+        kept = np.arange(len(ids)) - np.searchsorted(ids, ids) < k
+        return [ids[kept], near[order][kept], similarity[order][kept]]
+
+    def nearest(x: pa.Table, y: pa.Table, dots: Iterator) -> Iterator[pa.Table]:
+        ids, others, norms, other_norms = (t[c].to_numpy() for c in ("id", "_norm") for t in (x, y))
+        parts, rows = [[np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]], 0
+        for i, j, found in dots:
+            alike = np.where(found != 0, found / np.outer(norms[i], other_norms[j]), -np.inf)
+            alone = x is y and i == j
+            if alone:
+                np.fill_diagonal(alike, -np.inf)
+            for own, near, s in ((ids[i], others[j], alike), (others[j], ids[i], alike.T))[: 1 if alone else 2]:
+                # All that tie with the last place take part.
+                last = np.partition(s, -k, axis=1)[:, -k, None] if s.shape[1] > k else -np.inf
+                a, b = np.nonzero((s >= last) & (s > -np.inf))
+                parts.append([own[a], near[b], s[a, b]])
+                rows += len(a)
+            if rows > SCORES_AT_ONCE:
+                parts, rows = [first_k(parts)], 0
+        yield pa.table(dict(zip(("id", "near", "similarity"), first_k(parts), strict=True)))
+
+    return nearest
+
+
 def cosine_top_k(vec: DataFrame, item: str, other: str, value: str, k: int, include_self: bool = True) -> DataFrame:
     """Top-k items by cosine similarity of sparse vectors ``(item, other, value)``.
 
-    Dot products come from an equi-join on ``other`` restricted to
-    ``item_a < item_b`` and a grouped sum (map-side combined), then mirrored.
+    Every two blocks of items are compared in one task, which returns the best ``k`` of each item only.
     Items sharing no coordinate have similarity 0 and are not listed.
     Output ``(item, rank, neighbor, similarity)``.
     """
     v = vec.select(F.col(item).alias("_i"), F.col(other).alias("_o"), F.col(value).cast("double").alias("_v"))
-    norms = v.groupBy("_i").agg(F.sqrt(F.sum(F.col("_v") * F.col("_v"))).alias("_norm"))
-    r = v.select(F.col("_i").alias("_j"), F.col("_o").alias("_o2"), F.col("_v").alias("_w"))
-    dots = v.join(r, (F.col("_o") == F.col("_o2")) & (F.col("_i") < F.col("_j"))).groupBy("_i", "_j").agg(
-        F.sum(F.col("_v") * F.col("_w")).alias("_dot"))
-    na = norms.select(F.col("_i").alias("_a"), F.col("_norm").alias("_na"))
-    nb = norms.select(F.col("_i").alias("_b"), F.col("_norm").alias("_nb"))
-    sims = dots.join(na, dots["_i"] == na["_a"]).join(nb, dots["_j"] == nb["_b"]).select(
-        "_i", "_j", (F.col("_dot") / (F.col("_na") * F.col("_nb"))).alias("similarity")).filter(
-        F.col("similarity") != 0)
-    both = sims.unionByName(sims.select(F.col("_j").alias("_i"), F.col("_i").alias("_j"), "similarity"))
+    # Pairs of null don't meet, but they count in the item's length.
+    number = F.when(F.col("_o").isNotNull() & F.col("_v").isNotNull(), F.struct(F.xxhash64("_o").alias("at"), F.col("_v").alias("n")))
+    norms = saved_table(vec.sparkSession, v.groupBy("_i").agg(
+        F.sqrt(F.sum(F.col("_v") * F.col("_v"))).alias("_norm"), F.collect_list(number).alias("_numbers")))
+    ids = saved_table(vec.sparkSession, dense_index(norms, "_i", "id"))
+    vectors = norms.where("_norm > 0").join(ids, "_i").select("id", "_numbers.at", "_numbers.n", "_norm")
+    found = compare_sparse(saved_table(vec.sparkSession, vectors), _block_nearest(k), "id long, near long, similarity double")
+    both = found.join(ids, "id").join(ids.select(F.col("_i").alias("_j"), F.col("id").alias("near")), "near").select("_i", "_j", "similarity")
     if include_self:
         both = both.unionByName(norms.filter(F.col("_norm") > 0).select(
             "_i", F.col("_i").alias("_j"), F.lit(1.0).alias("similarity")))

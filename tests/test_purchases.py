@@ -1,8 +1,11 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.recommend import basket_pairs, dense_index, dot_top_k, negative_samples
+from tessera.operators import distances
+from tessera.operators.recommend import basket_pairs, cosine_top_k, dense_index, dot_top_k, negative_samples
 from tessera.operators import recommend
 from tessera.plans import purchases as P
 from tessera.sources.tables import dataset_tag, output_path
@@ -139,3 +142,19 @@ def test_recommenders_are_compared_on_the_lists_they_wrote(spark, sf001):
         assert r.users == len(last) and r.hits == sum(last[u] in x for u, x in zip(rows.user_id, rows["items"]))
     ranked = sorted(out.values(), key=lambda r: r["rank"])
     assert ranked == sorted(ranked, key=lambda r: (-r.recall, r.recommender))
+
+
+def test_most_similar_items_match_numpy_without_shuffling_pairs(spark, monkeypatch):
+    monkeypatch.setattr(distances, "PART_ROWS", 7)
+    rng = np.random.default_rng(4)
+    # Made-up ratings of few values, so that many similarities are equal; the first user rates everything.
+    dense = np.where(rng.random((50, 30)) < 0.15, 2.0, 0.0)
+    dense[:, 0] = 2
+    rows = [(f"i{i:02d}", f"u{u}", float(dense[i, u])) for i, u in zip(*np.nonzero(dense), strict=True)]
+    found = cosine_top_k(spark.createDataFrame(rows, "item string, user string, v double"), "item", "user", "v", 4)
+    norms = np.sqrt((dense * dense).sum(axis=1))
+    alike = dense @ dense.T / np.outer(norms, norms)
+    np.fill_diagonal(alike, 1)
+    want = {(f"i{i:02d}", rank): f"i{j:02d}" for i in range(50) for rank, j in enumerate(np.argsort(-alike[i], kind="stable")[:4], 1)}
+    assert {(r["item"], r["rank"]): r["neighbor"] for r in found.collect()} == want
+    assert not re.search(r"hashpartitioning\(_i#\w+, _j#", found._jdf.queryExecution().executedPlan().toString())
