@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import emails as EM
@@ -89,3 +90,19 @@ def test_bag_of_words_unigrams_sum_to_tokens(spark, sf001):
     uni = bow.filter(F.col("n") == 1).groupBy("msg_id").agg(F.sum("count").alias("s"))
     n = toks.select("msg_id", F.size(EM.bow_tokens(F.col("tokens"))).alias("k"))
     assert uni.join(n, "msg_id").filter(F.col("s") != F.col("k")).count() == 0
+
+
+@pytest.mark.parametrize("query, operator", [("vector_silhouette", "silhouettes")])
+def test_compared_vectors_are_sent_as_the_table_holds_them(spark, tmp_path, monkeypatch, query, operator):
+    # Made-up vectors in single precision.
+    rows = [(i, [float(i % 7), i / 4], i % 2) for i in range(40)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(str(tmp_path / "embeddings.parquet"))
+    sent, compared = [], getattr(V, operator)
+
+    def watched(*arguments, **settings):
+        sent.append(dict([a for a in arguments if hasattr(a, "dtypes")][-1].dtypes)["v"])
+        return compared(*arguments, **settings)
+
+    monkeypatch.setattr(V, operator, watched)
+    assert getattr(V, query)(spark, str(tmp_path)).count() > 0
+    assert set(sent) == {"array<float>"}
