@@ -92,7 +92,7 @@ def test_bag_of_words_unigrams_sum_to_tokens(spark, sf001):
     assert uni.join(n, "msg_id").filter(F.col("s") != F.col("k")).count() == 0
 
 
-@pytest.mark.parametrize("query, operator", [("vector_silhouette", "silhouettes"), ("vector_hopkins", "nearest_to")])
+@pytest.mark.parametrize("query, operator", [("vector_silhouette", "silhouettes"), ("vector_hopkins", "nearest_to"), ("vector_dbscan", "density_clusters")])
 def test_compared_vectors_are_sent_as_the_table_holds_them(spark, tmp_path, monkeypatch, query, operator):
     # Made-up vectors in single precision.
     rows = [(i, [float(i % 7), i / 4], i % 2) for i in range(40)]
