@@ -132,3 +132,16 @@ def test_nearest_of_equal_distances_have_the_smallest_ids(spark):
     for r in D.nearest_to(spark, asks, table, 3, same_ids=False).collect():
         got.setdefault(r.vec_id, set()).add((r.near_id, r.distance))
     assert got == {1000 + i: {(n, 0.0) for n in sorted(held[p])[:3]} for i, p in enumerate(places)}
+
+
+def test_far_vectors_are_not_compared_for_the_nearest(monkeypatch):
+    compared, nearer = [], D._nearer
+    monkeypatch.setattr(D, "_nearer", lambda x, y, *rest: compared.append(len(x) * len(y)) or nearer(x, y, *rest))
+    rng = np.random.default_rng(4)
+    x, y, ids = rng.integers(0, 200, (2000, 2)) / 4, rng.integers(0, 200, (3000, 2)) / 4, rng.permutation(3000)
+    who, apart = D._closest(x, np.arange(2000), y, ids, 3, np.full(2000, np.inf), same_ids=True)
+    assert sum(compared) < x.shape[0] * y.shape[0] / 3
+    for i in range(2000):
+        away = np.where(ids == i, np.inf, np.sqrt(((y - x[i]) ** 2).sum(axis=1)))
+        order = np.lexsort((ids, away))[:3]
+        assert who[i].tolist() == ids[order].tolist() and apart[i].tolist() == away[order].tolist()

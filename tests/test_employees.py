@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tessera.operators.clean import inside_fences
@@ -114,6 +115,15 @@ def test_compared_classifiers_score_every_row(spark, sf001):
         assert abs(out.auc[out.model == model].item() - wins) < 1e-12
 
 
+def test_boosted_stumps_save_no_weights(spark, monkeypatch):
+    # Made-up rows whose label no single threshold separates.
+    rows = [(Vectors.dense([float(i)]), float(10 <= i < 20 or i > 35)) for i in range(40)]
+    saved = []
+    monkeypatch.setattr(E, "saved_table", lambda _, df: saved.append(1) or df)
+    stumps = E._boosted_stumps(spark.createDataFrame(rows, ["features", "label"]), 3, 1)
+    assert len(stumps) == 3 and not saved
+
+
 def test_batch_score_prepares_and_fits_once(spark, tmp_path, monkeypatch):
     # Made-up employees.
     rng = np.random.default_rng(5)
