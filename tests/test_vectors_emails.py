@@ -2,8 +2,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import distances as D
 from tessera.plans import emails as EM
 from tessera.plans import vectors as V
+from tessera.sources.tables import dataset_tag, output_path
 from tests.oracle import assert_same
 
 
@@ -66,6 +68,22 @@ def test_algorithms_are_ranked_by_their_written_labels(spark, sf001):
     assert all((r.silhouette is None) == (r.clusters == 1) for r in got)
 
 
+def test_compared_algorithms_share_their_distances(spark, tmp_path, monkeypatch):
+    # Made-up vectors in three groups.
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(4 * (i % 3), 0.3, 2).tolist(), 0) for i in range(60)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(str(tmp_path / "embeddings.parquet"))
+    passes, sums = [], D._label_sums
+    monkeypatch.setattr(D, "_label_sums", lambda cells: passes.append(1) or sums(cells))
+    got = {r.algorithm: r.silhouette for r in V.vector_algorithm_comparison(spark, str(tmp_path)).collect()}
+    assert len(passes) == 1
+    labels = spark.read.parquet(output_path(spark, "vector_algorithm_comparison", dataset_tag(str(tmp_path)), "labels"))
+    vectors = V.stored_vectors(spark, str(tmp_path)).drop("label")
+    for name, silhouette in got.items():
+        alone = D.silhouettes(spark, vectors.join(labels.where(F.col("algorithm") == name), "vec_id")).agg(F.avg("s")).first()[0]
+        assert abs(silhouette - alone) < 1e-12
+
+
 def test_pixel_grid_flattens_back(spark, sf001):
     g = V.pixel_grid(spark, sf001).first()
     e = spark.read.parquet(f"{sf001}/embeddings.parquet").filter(F.col("vec_id") == g["vec_id"]).first()
